@@ -33,5 +33,5 @@ def keyed_upsert(store: DataFrame, updates: DataFrame, key: list[str]) -> DataFr
     broadcast of the update keys when their measured size allows it, else a shuffle join.
     """
     latest = one_row_per_key(updates.select(*store.columns), key)
-    kept = store.join(latest.select(*key), on=key, how="left_anti")
+    kept = store.join(latest.select(*key), on=key, how="left_anti").select(*store.columns)
     return kept.unionByName(latest)
