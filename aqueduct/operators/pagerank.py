@@ -7,7 +7,8 @@ so no rank mass dangles and the scores sum to 1.
 Each iteration is one join of the edge list (hash-partitioned on its source once and cached)
 with the current scores, and one aggregation of the contributions by target, with map-side
 partial sums, so a hub node costs one partial row per task. The score table is cached between
-iterations and cut from its lineage by a reliable checkpoint every few iterations.
+iterations and cut from its lineage by a reliable checkpoint after every iteration: the table
+holds one row per node, and the query plan stays flat however many iterations run.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from aqueduct.session import checkpoint_root
 
 def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float = 0.85,
                        tolerance: float = 1e-10, max_iterations: int = 200,
-                       checkpoint_every: int = 10, partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None) -> DataFrame:
     """Scores of all nodes: columns side (0 for ``left``, 1 for ``right``), id, score.
 
     Iterates until the L1 change of the scores falls below ``tolerance``.
@@ -50,23 +51,19 @@ def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
     ranks = (nodes.withColumn("score", F.lit(1.0 / n))
              .repartition(partitions, "side", "id").checkpoint(eager=True))
     try:
-        for iteration in range(1, max_iterations + 1):
+        for _ in range(max_iterations):
             contributions = (edges.join(ranks, (edges.src_side == ranks.side)
                                         & (edges.src == ranks.id))
                              .groupBy("dst_side", "dst")
                              .agg(F.sum(F.col("score") * F.col("w")).alias("_in")))
             new = contributions.select(F.col("dst_side").alias("side"), F.col("dst").alias("id"),
                                        (F.lit(teleport) + damping * F.col("_in")).alias("score"))
-            new = (new.checkpoint(eager=True) if iteration % checkpoint_every == 0
-                   else new.persist(StorageLevel.MEMORY_AND_DISK))
+            new = new.checkpoint(eager=True)
             change = (new.alias("a").join(ranks.alias("b"), ["side", "id"])
                       .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).first()[0])
-            ranks.unpersist()
             ranks = new
             if change is not None and change < tolerance:
                 break
-        result = ranks.checkpoint(eager=True)
-        ranks.unpersist()
-        return result
+        return ranks
     finally:
         edges.unpersist()

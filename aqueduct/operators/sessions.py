@@ -14,20 +14,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(events: DataFrame, user: str, time: str, item: str | None = None,
-               gap_seconds: int = 30 * 60) -> DataFrame:
-    """One row per session: user, session_start, session_end, events (rows, repeats included)
-    and distinct_items (distinct non-null ``item``). Rows with a null user or time are ignored."""
+def session_rows(events: DataFrame, user: str, time: str, item: str | None,
+                 gap_seconds: int) -> DataFrame:
+    """Rows reduced to (_u, _t micros, _i item, _b bucket); null users and times dropped."""
     if gap_seconds <= 0:
         raise ValueError("gap_seconds must be positive")
     gap = gap_seconds * 1_000_000
     rows = (events.where(F.col(user).isNotNull() & F.col(time).isNotNull())
             .select(F.col(user).alias("_u"), F.unix_micros(F.col(time)).alias("_t"),
                     (F.col(item) if item else F.lit(None).cast("string")).alias("_i")))
-    rows = rows.withColumn("_b", F.floor(F.col("_t") / gap))
+    return rows.withColumn("_b", F.floor(F.col("_t") / gap))
 
+
+def bucket_summaries(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Mergeable per-(user, bucket) summaries: first and last time and row count, and the
+    distinct (user, bucket, item) triples. Summaries of disjoint inputs merge by min, max and
+    sum, and by a distinct union, which lets a stream build them batch by batch."""
     buckets = rows.groupBy("_u", "_b").agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"),
                                            F.count(F.lit(1)).alias("_n"))
+    items = rows.where(F.col("_i").isNotNull()).select("_u", "_b", "_i").distinct()
+    return buckets, items
+
+
+def merge_bucket_summaries(buckets: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    merged = buckets.groupBy("_u", "_b").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"),
+                                             F.sum("_n").alias("_n"))
+    return merged, items.select("_u", "_b", "_i").distinct()
+
+
+def sessions_from_buckets(buckets: DataFrame, items: DataFrame, user: str,
+                          gap_seconds: int) -> DataFrame:
+    """Sessions from per-(user, bucket) summaries; the only window runs over bucket rows."""
+    gap = gap_seconds * 1_000_000
     order = Window.partitionBy("_u").orderBy("_b")
     starts = F.coalesce(F.col("_lo") - F.lag("_hi").over(order) > gap, F.lit(True))
     numbered = (buckets.withColumn("_new", starts.cast("int"))
@@ -36,11 +54,18 @@ def sessionize(events: DataFrame, user: str, time: str, item: str | None = None,
     sessions = numbered.groupBy("_u", "_s").agg(F.min("_lo").alias("_start"),
                                                 F.max("_hi").alias("_end"),
                                                 F.sum("_n").alias("events"))
-    items = (rows.where(F.col("_i").isNotNull()).select("_u", "_b", "_i").distinct()
-             .join(numbered.select("_u", "_b", "_s"), ["_u", "_b"])
-             .groupBy("_u", "_s").agg(F.count_distinct("_i").alias("distinct_items")))
-    joined = sessions.join(items, ["_u", "_s"], "left")
+    distinct_items = (items.join(numbered.select("_u", "_b", "_s"), ["_u", "_b"])
+                      .groupBy("_u", "_s").agg(F.count_distinct("_i").alias("distinct_items")))
+    joined = sessions.join(distinct_items, ["_u", "_s"], "left")
     return joined.select(
         F.col("_u").alias(user), F.timestamp_micros("_start").alias("session_start"),
         F.timestamp_micros("_end").alias("session_end"), F.col("events").cast("bigint"),
         F.coalesce(F.col("distinct_items"), F.lit(0)).cast("bigint").alias("distinct_items"))
+
+
+def sessionize(events: DataFrame, user: str, time: str, item: str | None = None,
+               gap_seconds: int = 30 * 60) -> DataFrame:
+    """One row per session: user, session_start, session_end, events (rows, repeats included)
+    and distinct_items (distinct non-null ``item``). Rows with a null user or time are ignored."""
+    buckets, items = bucket_summaries(session_rows(events, user, time, item, gap_seconds))
+    return sessions_from_buckets(buckets, items, user, gap_seconds)

@@ -449,3 +449,11 @@ select sale_month, cast(rank as int) as rank, author_name, total_sales from (
         from book_wide where sale_date is not null and author_name is not null group by 1, 2)
   where total_sales is not null)
 where rank <= 3"""
+NORMALIZE_AND_REPORT_SQL = " union all ".join(
+    f"select '{name}' as table_name, count(*) as row_count from ({sql})"
+    for name, sql in [("normalized_books", NORMALIZED_BOOKS_SQL),
+                      ("normalized_authors", NORMALIZED_AUTHORS_SQL),
+                      ("normalized_sales", NORMALIZED_SALES_SQL),
+                      ("sales_by_book_title", SALES_BY_TITLE_SQL),
+                      ("sales_by_author_name", SALES_BY_AUTHOR_SQL),
+                      ("sales_by_month", SALES_BY_MONTH_SQL)])

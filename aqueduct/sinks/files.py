@@ -11,9 +11,15 @@ _TEXT_WRITE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite",
-              partition_by: list[str] | None = None) -> None:
-    """A CSV folder, headerless by default, replacing the folder's earlier content."""
+              partition_by: list[str] | None = None, dynamic: bool = False) -> None:
+    """A CSV folder, headerless by default, replacing the folder's earlier content.
+
+    With ``partition_by`` and ``dynamic``, an overwrite replaces only the partition folders
+    that ``df`` holds rows for and leaves the others.
+    """
     writer = df.write.mode(mode).options(**_TEXT_WRITE).option("header", str(header).lower())
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

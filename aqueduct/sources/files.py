@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -43,3 +45,15 @@ def read_csv_headerless(spark: SparkSession, path: str, schema: StructType,
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet folder, or one Parquet file, read as a stream: each new file is new data."""
+    reader = spark.readStream.schema(schema).format("parquet")
+    if path.endswith(".parquet") and os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path)

@@ -7,11 +7,10 @@ data, so files play the role of appended offsets.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aqueduct.schemas import TOPIC_RECORD
+from aqueduct.sources.files import stream_parquet
 
 
 def kafka_source_options(servers: str, topic: str, group_id: str | None = None,
@@ -30,12 +29,6 @@ def read_topic(spark: SparkSession, servers: str, topic: str, group_id: str | No
             .options(**kafka_source_options(servers, topic, group_id, starting_offsets)).load())
 
 
-def _folder_and_glob(path: str) -> tuple[str, str | None]:
-    if path.endswith(".parquet") and os.path.isfile(path):
-        return os.path.dirname(path), os.path.basename(path)
-    return path, None
-
-
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """A stand-in topic read as a bounded table."""
     return spark.read.schema(TOPIC_RECORD).parquet(path)
@@ -44,10 +37,4 @@ def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
 def stream_topic_table(spark: SparkSession, path: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """A stand-in topic read as a stream: a Parquet folder, or a single Parquet file."""
-    folder, name = _folder_and_glob(path)
-    reader = spark.readStream.schema(TOPIC_RECORD).format("parquet")
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return stream_parquet(spark, path, TOPIC_RECORD, max_files_per_trigger)
