@@ -7,13 +7,18 @@ their default ('' and 0.0), so an absent field reads back as '' or 0.0, never as
 Spark has no built-in protobuf codec without the optional spark-protobuf package, so encoding and
 decoding run in pandas UDFs (Arrow batches per task) with the ``protobuf`` runtime and a
 descriptor built in code. Base64 validation, encoding and decoding stay on the JVM.
+
+The UDFs are shipped to Python workers by value (this module is registered with cloudpickle),
+so executors need the ``protobuf`` runtime but not this package.
 """
 
 from __future__ import annotations
 
 import functools
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,15 +28,16 @@ from aqueduct.schemas import METRIC_FIELDS
 # Standard alphabet, padded, no line breaks or other characters; the empty text is valid.
 _BASE64_PADDED = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _DECODED = T.StructType(
     [T.StructField("accepted", T.BooleanType())]
     + [T.StructField(n, T.DoubleType() if n == "value" else T.StringType()) for n in METRIC_FIELDS]
 )
 
 
-@functools.lru_cache(maxsize=1)
-def metric_message_class():
-    """The generated message class for one metric reading."""
+def build_message_class():
+    """A fresh message class for one metric reading, from a descriptor built in code."""
     from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
     proto = descriptor_pb2.FileDescriptorProto(
@@ -47,34 +53,49 @@ def metric_message_class():
     return message_factory.GetMessageClass(pool.FindMessageTypeByName("aqueduct.MetricReading"))
 
 
-def encode_reading(metric_name: str, value: float, timestamp: str, host: str, region: str) -> bytes:
-    """proto3 bytes of one reading; every argument must be non-null."""
-    message = metric_message_class()(metricName=metric_name, value=value, timestamp=timestamp,
-                                     host=host, region=region)
-    return message.SerializeToString()
+@functools.lru_cache(maxsize=1)
+def metric_message_class():
+    """The message class, built once per process."""
+    return build_message_class()
 
 
-def decode_reading(data: bytes):
-    """The five fields of one message, or None when the bytes do not parse."""
+def _encode(cls, metric_name, value, timestamp, host, region) -> bytes:
+    return cls(metricName=metric_name, value=value, timestamp=timestamp, host=host,
+               region=region).SerializeToString()
+
+
+def _decode(cls, data: bytes):
     from google.protobuf.message import DecodeError
 
     try:
-        m = metric_message_class().FromString(data)
+        m = cls.FromString(data)
     except (DecodeError, ValueError, TypeError):
         return None
     return m.metricName, m.value, m.timestamp, m.host, m.region
 
 
+def encode_reading(metric_name: str, value: float, timestamp: str, host: str, region: str) -> bytes:
+    """proto3 bytes of one reading; every argument must be non-null."""
+    return _encode(metric_message_class(), metric_name, value, timestamp, host, region)
+
+
+def decode_reading(data: bytes):
+    """The five fields of one message, or None when the bytes do not parse."""
+    return _decode(metric_message_class(), data)
+
+
 @F.pandas_udf(T.BinaryType())
 def _encode_batch(name: pd.Series, value: pd.Series, timestamp: pd.Series, host: pd.Series,
                   region: pd.Series) -> pd.Series:
-    return pd.Series([encode_reading(*row) for row in zip(name, value, timestamp, host, region)],
+    cls = build_message_class()
+    return pd.Series([_encode(cls, *row) for row in zip(name, value, timestamp, host, region)],
                      dtype=object)
 
 
 @F.pandas_udf(_DECODED)
 def _decode_batch(payload: pd.Series) -> pd.DataFrame:
-    decoded = [None if data is None else decode_reading(bytes(data)) for data in payload]
+    cls = build_message_class()
+    decoded = [None if data is None else _decode(cls, bytes(data)) for data in payload]
     return pd.DataFrame({
         "accepted": [d is not None for d in decoded],
         **{name: [None if d is None else d[i] for d in decoded]

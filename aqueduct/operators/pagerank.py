@@ -6,9 +6,16 @@ so no rank mass dangles and the scores sum to 1.
 
 Each iteration is one join of the edge list (hash-partitioned on its source once and cached)
 with the current scores, and one aggregation of the contributions by target, with map-side
-partial sums, so a hub node costs one partial row per task. The score table is cached between
-iterations and cut from its lineage by a reliable checkpoint after every iteration: the table
-holds one row per node, and the query plan stays flat however many iterations run.
+partial sums, so a hub node costs one partial row per task. The score table holds one row per
+node; it is checkpointed after every iteration, which keeps the plan flat and lets the loop
+resume from the last iteration if an executor is lost.
+
+Convergence. On a bipartite graph the walk has the eigenvalue -1, whose left eigenvector is +1
+on one side and -1 on the other, so plain power iteration leaves an error that only decays as
+(-damping)^k. Its coefficient follows a scalar recurrence with a known limit, so each iteration
+removes it exactly by adding a multiple of the matching right eigenvector (degree times side
+sign). The fixed point is unchanged; the remaining error decays with the second eigenvalue,
+typically in a small fraction of the iterations.
 """
 
 from __future__ import annotations
@@ -21,11 +28,11 @@ from aqueduct.session import checkpoint_root
 
 
 def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float = 0.85,
-                       tolerance: float = 1e-10, max_iterations: int = 200,
+                       tolerance: float = 1e-10, max_iterations: int = 500,
                        partitions: int | None = None) -> DataFrame:
     """Scores of all nodes: columns side (0 for ``left``, 1 for ``right``), id, score.
 
-    Iterates until the L1 change of the scores falls below ``tolerance``.
+    Iterates until the L1 change of the scores between iterations falls below ``tolerance``.
     """
     spark = pairs.sparkSession
     checkpoint_root(spark)
@@ -42,28 +49,39 @@ def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
              .select("src_side", "src", "dst_side", "dst", (1.0 / F.col("deg")).alias("w"))
              .repartition(partitions, "src_side", "src")
              .persist(StorageLevel.MEMORY_AND_DISK))
-    nodes = degree.select(F.col("src_side").alias("side"), F.col("src").alias("id"))
-    n = nodes.count()
-    if n == 0:
+    nodes = degree.select(F.col("src_side").alias("side"), F.col("src").alias("id"), "deg")
+    sizes = nodes.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("degrees"),
+                      F.sum(F.when(F.col("side") == 0, 1).otherwise(-1)).alias("balance")).first()
+    if not sizes["n"]:
         edges.unpersist()
-        return nodes.withColumn("score", F.lit(None).cast("double"))
+        return nodes.select("side", "id", F.lit(None).cast("double").alias("score"))
+    n, degrees = sizes["n"], float(sizes["degrees"])
     teleport = (1.0 - damping) / n
+    # Limit of the side-signed score sum: it obeys S' = teleport * balance - damping * S.
+    signed_target = teleport * sizes["balance"] / (1.0 + damping)
+    sign = F.when(F.col("side") == 0, 1.0).otherwise(-1.0)
     ranks = (nodes.withColumn("score", F.lit(1.0 / n))
              .repartition(partitions, "side", "id").checkpoint(eager=True))
     try:
         for _ in range(max_iterations):
-            contributions = (edges.join(ranks, (edges.src_side == ranks.side)
-                                        & (edges.src == ranks.id))
-                             .groupBy("dst_side", "dst")
-                             .agg(F.sum(F.col("score") * F.col("w")).alias("_in")))
-            new = contributions.select(F.col("dst_side").alias("side"), F.col("dst").alias("id"),
-                                       (F.lit(teleport) + damping * F.col("_in")).alias("score"))
-            new = new.checkpoint(eager=True)
-            change = (new.alias("a").join(ranks.alias("b"), ["side", "id"])
-                      .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).first()[0])
+            incoming = (edges.join(ranks.select("side", "id", "score"),
+                                   (edges.src_side == F.col("side")) & (edges.src == F.col("id")))
+                        .groupBy("dst_side", "dst")
+                        .agg(F.sum(F.col("score") * F.col("w")).alias("_in"))
+                        .select(F.col("dst_side").alias("side"), F.col("dst").alias("id"), "_in"))
+            step = (ranks.join(incoming, ["side", "id"])
+                    .select("side", "id", "deg", F.col("score").alias("_old"),
+                            (F.lit(teleport) + damping * F.col("_in")).alias("_new"))
+                    .persist(StorageLevel.MEMORY_AND_DISK))
+            totals = step.agg(F.sum(F.col("_new") * sign).alias("signed"),
+                              F.sum(F.abs(F.col("_new") - F.col("_old"))).alias("change")).first()
+            alpha = (signed_target - totals["signed"]) / degrees
+            new = step.select("side", "id", "deg", (F.col("_new") + F.lit(alpha) * F.col("deg")
+                                                    * sign).alias("score")).checkpoint(eager=True)
+            step.unpersist()
             ranks = new
-            if change is not None and change < tolerance:
+            if totals["change"] < tolerance:
                 break
-        return ranks
+        return ranks.select("side", "id", "score")
     finally:
         edges.unpersist()

@@ -60,11 +60,15 @@ def most_recent_action_per_user(logs: DataFrame) -> DataFrame:
     return logs.groupBy("user_id").agg(F.max("timestamp").alias("most_recent_action"))
 
 
-def unique_items_per_user_approx(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct items per user from a HyperLogLog++ sketch (relative error ``rsd``),
-    for logs too large for exact counting: one aggregation, no de-duplication shuffle."""
+def unique_items_per_user_approx(logs: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct items per user, for logs too large for exact counting.
+
+    One aggregation of mergeable HyperLogLog sketches (2^lg_k buckets, about 0.8% relative
+    error at lg_k 14), with no de-duplication shuffle. The sketches count small sets exactly
+    before switching to estimation, so users with few items get exact counts.
+    """
     return logs.groupBy("user_id").agg(
-        F.approx_count_distinct("item_id", rsd).alias("approx_items"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("item_id", lg_k)).alias("approx_items"))
 
 
 def user_log_reports(logs: DataFrame) -> DataFrame:
