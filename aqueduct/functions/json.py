@@ -25,12 +25,32 @@ def _field_type(variant: Column, name: str) -> Column:
 def parse_metric_json(payload: Column) -> Column:
     """A struct of the five typed reading fields plus ``accepted``; fields are null if rejected.
 
-    ``payload`` is the message value, binary or text.
+    ``payload`` is the message value, binary or text. For tables, :func:`with_metric_json`
+    parses each payload only once.
     """
     binary = payload.cast("binary")
-    text = binary.cast("string")
-    variant = F.try_parse_json(text)
-    checks = [F.is_valid_utf8(binary), F.schema_of_variant(variant).startswith("OBJECT<")]
+    return metric_fields(F.try_parse_json(binary.cast("string")), F.is_valid_utf8(binary))
+
+
+def with_metric_json(df: DataFrame, payload: str, keep: list) -> DataFrame:
+    """``keep`` columns plus ``accepted`` and the five reading fields parsed from ``payload``.
+
+    The VARIANT is produced by ``inline`` over a one-element array, so each payload is parsed
+    once: Catalyst can neither copy the parse into filters pushed below it nor repeat it in
+    every field expression.
+    """
+    binary = F.col(payload).cast("binary")
+    staged = df.select(*keep, F.inline(F.array(F.struct(
+        F.try_parse_json(binary.cast("string")).alias("_variant"),
+        F.is_valid_utf8(binary).alias("_utf8")))))
+    kept = [c for c in staged.columns if c not in ("_variant", "_utf8")]
+    fields = metric_fields(F.col("_variant"), F.col("_utf8")).alias("_r")
+    return staged.select(*kept, fields).select(*kept, "_r.*")
+
+
+def metric_fields(variant: Column, valid_utf8: Column) -> Column:
+    """``accepted`` and the five typed fields of a parsed message (null fields if rejected)."""
+    checks = [valid_utf8, F.schema_of_variant(variant).startswith("OBJECT<")]
     checks += [_field_type(variant, name) == F.lit("STRING") for name in _STRING_FIELDS]
     checks.append(_field_type(variant, "value").rlike(_NUMBER_TYPES))
     accepted = F.lit(True)

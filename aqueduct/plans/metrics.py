@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aqueduct import tables
 from aqueduct.functions.columns import iso_utc_time, payload_text
-from aqueduct.functions.json import parse_metric_json, rows_to_json
+from aqueduct.functions.json import rows_to_json, with_metric_json
 from aqueduct.functions.protobuf import base64_text, decode_metric_base64, encode_metric
 from aqueduct.operators.quantiles import grouped_quantiles
 from aqueduct.schemas import METRIC_BOUNDS, METRIC_FIELDS, METRIC_RECORD, TOPIC_RECORD
@@ -48,10 +48,9 @@ _READING_OUT = ["partition", "offset", *METRIC_FIELDS]
 
 def parse_json_messages(topic: DataFrame) -> DataFrame:
     """Every message with ``accepted``, its five typed fields (null when rejected) and payload."""
-    parsed = topic.select("partition", "offset", "timestamp", "value",
-                          parse_metric_json(F.col("value")).alias("_r"))
-    return parsed.select("partition", "offset", F.col("timestamp").alias("offset_time"),
-                         payload_text("value").alias("payload"), "_r.*")
+    return with_metric_json(topic, "value", [
+        "partition", "offset", F.col("timestamp").alias("offset_time"),
+        payload_text("value").alias("payload")])
 
 
 def accepted_json_readings(topic: DataFrame) -> DataFrame:
