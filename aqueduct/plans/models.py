@@ -69,8 +69,13 @@ def station_clusters(store: DataFrame, k: int = 4, seed: int = 7, max_iterations
                      tolerance: float = 1e-6) -> DataFrame:
     """Cluster stations by their standardized mean profile with k-means, iterating until the
     centres move less than ``tolerance``. A mean missing for a station (a pollutant it never
-    reports) is imputed with the mean over stations. Returns station_name and cluster."""
+    reports) is imputed with the mean over stations. Returns station_name and cluster.
+    With fewer stations than ``k``, each station gets a cluster of its own."""
     profiles = station_profiles(store)
+    stations = profiles.count()
+    if stations < 2:
+        return profiles.select("station_name", F.lit(0).alias("cluster"))
+    k = min(k, stations)
     columns = POLLUTANTS + WEATHER_FEATURES
     filled = [f"{c}_filled" for c in columns]
     pipeline = Pipeline(stages=[
