@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Accepted activity-log time texts, both in UTC: "yyyy-MM-dd HH:mm:ss" with an optional fraction
 # of 1 to 6 digits, and "yyyy-MM-ddTHH:mm:ss.SSSZ".
-_LOG_TIME_SPACED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_LOG_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+             r"|T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z)$")
 _ISO_MILLIS_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -23,10 +24,13 @@ def payload_text(column) -> Column:
 
 
 def iso_utc_time(column) -> Column:
-    """Parse 'yyyy-MM-ddTHH:mm:ss.SSSZ' text as a UTC instant; any other text gives null."""
+    """Parse 'yyyy-MM-ddTHH:mm:ss.SSSZ' text as a UTC instant; any other text gives null.
+
+    The shape is checked by a regular expression; the text is then read by Spark's native
+    timestamp cast, which honours the 'Z' and rejects impossible dates.
+    """
     c = _col(column)
-    return F.when(c.rlike(_ISO_MILLIS_UTC),
-                  F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")))
+    return F.when(c.rlike(_ISO_MILLIS_UTC), c.try_cast("timestamp"))
 
 
 def log_time(column) -> Column:
@@ -34,10 +38,11 @@ def log_time(column) -> Column:
 
     Accepts 'yyyy-MM-dd HH:mm:ss' with an optional '.' and 1 to 6 fraction digits, and
     'yyyy-MM-ddTHH:mm:ss.SSSZ'. Other text ('n/a', impossible dates) and null give null.
+    A 'Z' is appended to the zone-less form, so both read as UTC.
     """
     c = _col(column)
-    spaced = F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]X"))
-    return F.when(c.rlike(_LOG_TIME_SPACED), spaced).otherwise(iso_utc_time(c))
+    utc_text = F.when(c.endswith("Z"), c).otherwise(F.concat(c, F.lit("Z")))
+    return F.when(c.rlike(_LOG_TIME), utc_text.try_cast("timestamp"))
 
 
 def utc_date(ts) -> Column:
