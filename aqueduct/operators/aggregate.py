@@ -46,6 +46,21 @@ def sales_totals(quantity: str = "quantity", price: str = "price") -> list[Colum
             F.sum(line_revenue(quantity, price)).alias("total_sales")]
 
 
+def project(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The named columns, in order; the scan then reads only those columns."""
+    return df.select(*columns)
+
+
+def filter_by_key(df: DataFrame, key: str, value) -> DataFrame:
+    """Rows whose ``key`` equals ``value``, compared exactly; pushed down to the scan."""
+    return df.where(F.col(key) == F.lit(value))
+
+
+def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key``, as a table (not collected)."""
+    return df.select(key).distinct()
+
+
 def distinct_projection(df: DataFrame, columns: list[str]) -> DataFrame:
     """The distinct rows of a projection; whole rows compare, nulls equal."""
     return df.select(*columns).distinct()

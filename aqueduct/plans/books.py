@@ -49,6 +49,12 @@ def normalized_sales(book: DataFrame) -> DataFrame:
 
 # ---- reports ----------------------------------------------------------------------------------
 
+def join_sales_books(sales: DataFrame, books: DataFrame) -> DataFrame:
+    """Each distinct sale paired with every book row of equal book_id; null ids match nothing.
+    The key appears once. Spark chooses a broadcast or a shuffle join from measured sizes."""
+    return sales.join(books, "book_id", "inner")
+
+
 def _sales_per_book(sales: DataFrame) -> DataFrame:
     """Totals per book_id over distinct sales, before the join to books.
 

@@ -53,6 +53,17 @@ def parse_json_messages(topic: DataFrame) -> DataFrame:
         payload_text("value").alias("payload")])
 
 
+def flatten_json_strict(topic: DataFrame) -> DataFrame:
+    """The five typed fields of every message; the query fails on the first rejected message,
+    naming its partition and offset. For pipelines that must stop on bad input."""
+    parsed = parse_json_messages(topic)
+    failure = F.raise_error(F.concat(F.lit("rejected metric message at partition "),
+                                     F.col("partition").cast("string"), F.lit(", offset "),
+                                     F.col("offset").cast("string")))
+    checked = parsed.withColumn("_ok", F.when(F.col("accepted"), F.lit(True)).otherwise(failure))
+    return checked.where(F.col("_ok")).select(*METRIC_FIELDS)
+
+
 def accepted_json_readings(topic: DataFrame) -> DataFrame:
     """Accepted JSON readings with partition, offset and the topic timestamp ``offset_time``."""
     return (parse_json_messages(topic).where("accepted")

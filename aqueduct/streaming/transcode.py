@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from aqueduct.functions.protobuf import base64_text, encode_metric
 from aqueduct.plans.metrics import decode_proto_messages, parse_json_messages
 from aqueduct.schemas import METRIC_FIELDS
-from aqueduct.sinks.files import write_csv
+from aqueduct.sinks.keyed import write_history_by_key, write_latest_by_key
 from aqueduct.sinks.topics import as_topic_records
-from aqueduct.streaming.runner import BATCH_COLUMN, route_batches, write_batch
+from aqueduct.streaming.runner import route_batches, write_batch
 
 # Folder column holding a copy of metricName: partitioning removes its column from the files.
 METRIC_FOLDER = "metric"
@@ -76,11 +76,8 @@ def protobuf_history_sink(root: str, rejects_path: str) -> BatchSink:
     def sink(batch: DataFrame, batch_id: int) -> None:
         decoded = _decoded_batch(batch)
         try:
-            readings = (decoded.where("accepted").select(*METRIC_FIELDS)
-                        .withColumn(METRIC_FOLDER, F.col("metricName"))
-                        .withColumn(BATCH_COLUMN, F.lit(batch_id)))
-            write_csv(readings, root, header=False, mode="overwrite",
-                      partition_by=[METRIC_FOLDER, BATCH_COLUMN], dynamic=True)
+            readings = decoded.where("accepted").select(*METRIC_FIELDS)
+            write_history_by_key(readings, batch_id, "metricName", root, METRIC_FOLDER)
             _write_rejects(decoded.where(~F.col("accepted")), batch_id, rejects_path)
         finally:
             decoded.unpersist()
@@ -100,10 +97,8 @@ def protobuf_latest_sink(root: str, rejects_path: str) -> BatchSink:
     def sink(batch: DataFrame, batch_id: int) -> None:
         decoded = _decoded_batch(batch)
         try:
-            readings = (decoded.where("accepted").select(*METRIC_FIELDS)
-                        .withColumn(METRIC_FOLDER, F.col("metricName")))
-            write_csv(readings.repartition(METRIC_FOLDER), root, header=False, mode="overwrite",
-                      partition_by=[METRIC_FOLDER], dynamic=True)
+            readings = decoded.where("accepted").select(*METRIC_FIELDS)
+            write_latest_by_key(readings, "metricName", root, METRIC_FOLDER)
             _write_rejects(decoded.where(~F.col("accepted")), batch_id, rejects_path)
         finally:
             decoded.unpersist()

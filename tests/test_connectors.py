@@ -42,3 +42,43 @@ def test_split_write_keeps_each_row_once(spark, scratch):
     good = sorted(r.id for r in read_split(spark, path, "good").collect())
     bad = sorted(r.id for r in read_split(spark, path, "bad").collect())
     assert bad == [0, 3, 6, 9] and good == [1, 2, 4, 5, 7, 8]
+
+
+def test_keyed_folders_replace_only_the_keys_in_a_batch(spark, scratch):
+    from aqueduct.sinks.keyed import write_history_by_key, write_latest_by_key
+    from aqueduct.sources.files import read_csv_headerless
+    schema = "k string, v double"
+    first = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("../c", 3.0)], schema)
+    second = spark.createDataFrame([("a", 4.0)], schema)
+    latest = os.path.join(scratch, "latest")
+    write_latest_by_key(first, "k", latest, "key")
+    write_latest_by_key(second, "k", latest, "key")
+    got = sorted(tuple(r) for r in read_csv_headerless(spark, latest, schema).select("k", "v")
+                 .collect())
+    assert got == [("../c", 3.0), ("a", 4.0), ("b", 2.0)]
+    history = os.path.join(scratch, "history")
+    for batch_id, df in [(0, first), (1, second), (1, second)]:
+        write_history_by_key(df, batch_id, "k", history, "key")
+    kept = read_csv_headerless(spark, history, schema).select("k", "v")
+    assert sorted(tuple(r) for r in kept.collect()) == \
+        [("../c", 3.0), ("a", 1.0), ("a", 4.0), ("b", 2.0)]
+    for dirpath, _, _ in os.walk(scratch):
+        assert os.path.realpath(dirpath).startswith(os.path.realpath(scratch))
+
+
+def test_strict_json_flattening_fails_on_a_rejected_message(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    from aqueduct.plans.metrics import flatten_json_strict
+    good = '{"metricName":"a","value":1,"timestamp":"t","host":"h","region":"r"}'
+
+    def topic(values):
+        return (spark.createDataFrame([(v,) for v in values], "v string")
+                .select(F.col("v").cast("binary").alias("value"), F.lit(0).alias("partition"),
+                        F.monotonically_increasing_id().alias("offset"),
+                        F.current_timestamp().alias("timestamp")))
+    assert flatten_json_strict(topic([good])).count() == 1
+    with pytest.raises(PySparkException):
+        flatten_json_strict(topic([good, '{"metricName":"a","value":"1"}'])).collect()
