@@ -285,7 +285,8 @@ def run_response_time_quantiles_approx(spark: SparkSession, root: str) -> DataFr
 
 
 def run_invalid_readings(spark: SparkSession, root: str) -> DataFrame:
-    return invalid_readings(load_records(spark, root), job_folder(spark, "metric_validity")).rejected
+    folder = job_folder(spark, "metric_validity")
+    return invalid_readings(load_records(spark, root), folder).rejected
 
 
 def run_latest_per_host(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aqueduct import tables
-from aqueduct.functions.columns import log_time, normalized_action, utc_date
+from aqueduct.functions.columns import log_time, normalized_action
 from aqueduct.schemas import POLLUTANTS
 
 WEATHER_FEATURES = ["wind_speed_u", "wind_speed_v", "dewpoint_temp", "temp", "vegitation_high",
@@ -91,31 +91,33 @@ def station_clusters(store: DataFrame, k: int = 4, seed: int = 7, max_iterations
 
 # ---- next action ----------------------------------------------------------------------------
 
-def action_transitions(logs: DataFrame) -> DataFrame:
+def action_transitions(logs: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Each timed action of a user with the user's previous action and whether that previous
     row named an item.
 
-    Rows are ordered per (user, UTC day), so one window partition holds at most one user-day;
-    the first row of a day takes the last row of the user's previous active day, found over
-    the per-day summaries (at most one row per user and day).
+    Rows are ordered within (user, time bucket of ``bucket_seconds``), so a window partition
+    holds one user's rows of one minute, however many rows the user has overall. The first
+    row of a bucket takes the last row of the user's previous active bucket, found over
+    per-bucket summaries: at most one row per user and bucket.
     """
+    width = bucket_seconds * 1_000_000
     timed = (logs.withColumn("time", log_time("timestamp"))
              .where(F.col("user_id").isNotNull() & F.col("time").isNotNull()
                     & F.col("action").isNotNull())
              .select("user_id", "time", normalized_action("action").alias("action"),
                      F.col("item_id").isNotNull().alias("has_item"),
-                     utc_date("time").alias("day")))
-    order = Window.partitionBy("user_id", "day").orderBy("time", "action", "has_item")
+                     F.floor(F.unix_micros("time") / width).alias("bucket")))
+    order = Window.partitionBy("user_id", "bucket").orderBy("time", "action", "has_item")
     ranked = timed.select("*", F.row_number().over(order).alias("_pos"),
                           F.lag("action").over(order).alias("prev_action"),
                           F.lag("has_item").over(order).alias("prev_has_item"))
-    days = (timed.groupBy("user_id", "day")
+    buckets = (timed.groupBy("user_id", "bucket")
             .agg(F.max(F.struct("time", "action", "has_item")).alias("_last")))
-    by_day = Window.partitionBy("user_id").orderBy("day")
-    carried = days.select("user_id", "day",
-                          F.lag("_last.action").over(by_day).alias("_carry_action"),
-                          F.lag("_last.has_item").over(by_day).alias("_carry_item"))
-    firsts = ranked.where(F.col("_pos") == 1).join(carried, ["user_id", "day"])
+    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
+    carried = buckets.select("user_id", "bucket",
+                          F.lag("_last.action").over(by_bucket).alias("_carry_action"),
+                          F.lag("_last.has_item").over(by_bucket).alias("_carry_item"))
+    firsts = ranked.where(F.col("_pos") == 1).join(carried, ["user_id", "bucket"])
     firsts = firsts.select("user_id", "time", "action", F.col("_carry_action").alias(
         "prev_action"), F.col("_carry_item").alias("prev_has_item"))
     rest = ranked.where(F.col("_pos") > 1).select("user_id", "time", "action", "prev_action",

@@ -14,8 +14,9 @@ def data_path(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    checkpoints = tempfile.mkdtemp(prefix="aqueduct-test-")
     session = build_session("local[4]", app_name="aqueduct-tests", shuffle_partitions=8,
-                            conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="aqueduct-test-")})
+                            conf={"spark.checkpoint.dir": checkpoints})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
