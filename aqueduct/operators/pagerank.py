@@ -6,7 +6,10 @@ so no rank mass dangles and the scores sum to 1.
 
 Each iteration is one join of the edge list (hash-partitioned on its source once and cached)
 with the current scores, and one aggregation of the contributions by target, with map-side
-partial sums, so a hub node costs one partial row per task. The score table holds one row per
+partial sums, so a hub target costs one partial row per task. When some source is a hub, whose
+edges exceed an even share of one partition (and a minimum count), its edges are spread over ``partitions`` salts by
+target and only its score row is replicated once per salt, so the join stays exact and no task
+holds a hub's whole edge list. The score table holds one row per
 node; it is checkpointed after every iteration, which keeps the plan flat and lets the loop
 resume from the last iteration if an executor is lost.
 
@@ -29,10 +32,12 @@ from aqueduct.session import checkpoint_root
 
 def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float = 0.85,
                        tolerance: float = 1e-10, max_iterations: int = 500,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None, min_hub_edges: int = 1_000_000) -> DataFrame:
     """Scores of all nodes: columns side (0 for ``left``, 1 for ``right``), id, score.
 
     Iterates until the L1 change of the scores between iterations falls below ``tolerance``.
+    A source node is a hub, and its edges are salted, when it has more edges than both an even
+    share of one partition and ``min_hub_edges``.
     """
     spark = pairs.sparkSession
     checkpoint_root(spark)
@@ -45,17 +50,25 @@ def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
         links.select(F.lit(1).alias("src_side"), F.col("r").alias("src"),
                      F.lit(0).alias("dst_side"), F.col("l").alias("dst")))
     degree = both.groupBy("src_side", "src").agg(F.count(F.lit(1)).alias("deg"))
-    edges = (both.join(degree, ["src_side", "src"])
-             .select("src_side", "src", "dst_side", "dst", (1.0 / F.col("deg")).alias("w"))
-             .repartition(partitions, "src_side", "src")
-             .persist(StorageLevel.MEMORY_AND_DISK))
     nodes = degree.select(F.col("src_side").alias("side"), F.col("src").alias("id"), "deg")
     sizes = nodes.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("degrees"),
                       F.sum(F.when(F.col("side") == 0, 1).otherwise(-1)).alias("balance")).first()
     if not sizes["n"]:
-        edges.unpersist()
         return nodes.select("side", "id", F.lit(None).cast("double").alias("score"))
     n, degrees = sizes["n"], float(sizes["degrees"])
+    hub_degree = max(1.0, degrees / partitions, float(min_hub_edges))
+    salted = nodes.where(F.col("deg") > hub_degree).limit(1).count() > 0
+    keys = ["src_side", "src", "salt"] if salted else ["src_side", "src"]
+    salt = F.when(F.col("deg") > hub_degree,
+                  F.pmod(F.hash("dst_side", "dst"), F.lit(partitions))).otherwise(0)
+    edges = (both.join(degree, ["src_side", "src"])
+             .select("src_side", "src", "dst_side", "dst", (1.0 / F.col("deg")).alias("w"),
+                     *([salt.alias("salt")] if salted else []))
+             .repartition(partitions, *keys)
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    salts = F.explode(F.when(F.col("deg") > hub_degree,
+                             F.sequence(F.lit(0), F.lit(partitions - 1)))
+                      .otherwise(F.array(F.lit(0)))).alias("salt")
     teleport = (1.0 - damping) / n
     # Limit of the side-signed score sum: it obeys S' = teleport * balance - damping * S.
     signed_target = teleport * sizes["balance"] / (1.0 + damping)
@@ -64,8 +77,9 @@ def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
              .repartition(partitions, "side", "id").checkpoint(eager=True))
     try:
         for _ in range(max_iterations):
-            incoming = (edges.join(ranks.select("side", "id", "score"),
-                                   (edges.src_side == F.col("side")) & (edges.src == F.col("id")))
+            sources = ranks.select(F.col("side").alias("src_side"), F.col("id").alias("src"),
+                                   "score", *([salts] if salted else []))
+            incoming = (edges.join(sources, keys)
                         .groupBy("dst_side", "dst")
                         .agg(F.sum(F.col("score") * F.col("w")).alias("_in"))
                         .select(F.col("dst_side").alias("side"), F.col("dst").alias("id"), "_in"))

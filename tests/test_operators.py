@@ -33,13 +33,14 @@ def _power_iteration(edges, damping=0.85):
     return {b: x[index[("r", b)]] for b in right}, x.sum()
 
 
-def test_pagerank_matches_power_iteration(spark):
+@pytest.mark.parametrize("min_hub_edges", [1, 1_000_000])
+def test_pagerank_matches_power_iteration(spark, min_hub_edges):
     # A made-up graph with a hub item, a repeated pair and an id shared by a user and an item.
     pairs = [("u1", "i1"), ("u1", "i2"), ("u2", "i1"), ("u3", "i1"), ("u3", "i3"),
              ("u4", "i4"), ("u1", "i1"), ("x", "x"), ("u2", "x"), (None, "i9"), ("u9", None)]
     df = spark.createDataFrame(pairs, "user_id string, item_id string")
-    got = {r.id: r.score for r in bipartite_pagerank(df, "user_id", "item_id").collect()
-           if r.side == 1}
+    scores = bipartite_pagerank(df, "user_id", "item_id", min_hub_edges=min_hub_edges)
+    got = {r.id: r.score for r in scores.collect() if r.side == 1}
     edges = sorted({(a, b) for a, b in pairs if a is not None and b is not None})
     want, total = _power_iteration(edges)
     assert abs(total - 1) < 1e-12
