@@ -303,7 +303,7 @@ with t as (select user_id, ts, item_id from {_TIMED}
 f as (select *, case when ts - lag(ts) over (partition by user_id order by ts)
                      <= interval 30 minutes then 0 else 1 end as new from t),
 s as (select *, sum(new) over (partition by user_id order by ts
-                               rows between unbounded preceding and current row) as sid from f)
+                               range between unbounded preceding and current row) as sid from f)
 select user_id, min(ts) as session_start, max(ts) as session_end, count(*) as events,
        count(distinct item_id) as distinct_items
 from s group by user_id, sid"""
