@@ -208,6 +208,21 @@ def pollutant_quantiles_approx(store: DataFrame, accuracy: int = 10_000) -> Data
                              {"p50": 0.5, "p90": 0.9, "p99": 0.99}, accuracy)
 
 
+def monthly_completeness(store: DataFrame) -> DataFrame:
+    """Per named station and calendar month: the days in the month, the days with a stored
+    reading and with a pm10 value, and the share of days reported. Shows sensor outages."""
+    month = F.trunc("date", "month")
+    per_month = (store.where(F.col("station_name").isNotNull())
+                 .groupBy("station_name", month.alias("month"))
+                 .agg(F.count_distinct("date").alias("days_reported"),
+                      F.count_distinct(F.when(F.col("pm10").isNotNull(), F.col("date")))
+                      .alias("days_with_pm10")))
+    days = F.dayofmonth(F.last_day("month"))
+    return per_month.select("station_name", "month", days.alias("days_in_month"),
+                            "days_reported", "days_with_pm10",
+                            (F.col("days_reported") / days).alias("completeness"))
+
+
 def export_parquet(store: DataFrame, path: str) -> None:
     """Export the whole store to a Parquet folder, replacing what the folder held."""
     write_parquet(store, path, mode="overwrite")
@@ -270,6 +285,10 @@ def run_pollutant_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return pollutant_quantiles_approx(load_store(spark, root))
 
 
+def run_monthly_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_completeness(load_store(spark, root))
+
+
 def run_readings_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return readings_quality_report(load_readings(spark, root))
 
@@ -368,3 +387,10 @@ from air_store group by latitude, longitude
 union all
 select 'station_vegetation', station_name, null, null, vegitation_high, {_MEANS}
 from air_store group by station_name, vegitation_high"""
+MONTHLY_COMPLETENESS_SQL = """
+select station_name, month, day(last_day(month)) as days_in_month, days_reported,
+       days_with_pm10, days_reported / day(last_day(month)) as completeness
+from (select station_name, cast(date_trunc('month', date) as date) as month,
+             count(distinct date) as days_reported,
+             count(distinct case when pm10 is not null then date end) as days_with_pm10
+      from air_store where station_name is not null group by 1, 2)"""

@@ -16,6 +16,7 @@ STORE = [
     (air.run_rolling_7day_no2, air.ROLLING_7DAY_NO2_SQL),
     (air.run_rollup_station_year, air.ROLLUP_STATION_YEAR_SQL),
     (air.run_store_reports, air.STORE_REPORTS_SQL),
+    (air.run_monthly_completeness, air.MONTHLY_COMPLETENESS_SQL),
 ]
 READINGS = [
     (air.run_rename_positional, air.RENAME_POSITIONAL_SQL),
