@@ -104,6 +104,19 @@ def author_id_totals(book: DataFrame) -> DataFrame:
     return lines.groupBy("author_id").agg(F.count(F.lit(1)).alias("sales"), *sales_totals())
 
 
+def author_id_name_totals(book: DataFrame) -> DataFrame:
+    """Totals per (author_id, author_name) over distinct (author, sale line) rows, with the
+    number of ids sharing the name: where the name report merges different authors."""
+    lines = distinct_projection(book, ["author_id", "author_name", *SALE_COLUMNS])
+    totals = lines.groupBy("author_id", "author_name").agg(
+        F.count(F.lit(1)).alias("sales"), *sales_totals())
+    ids_per_name = (distinct_projection(book, ["author_id", "author_name"])
+                    .groupBy("author_name").agg(F.count(F.lit(1)).alias("ids_sharing_name")))
+    return totals.join(ids_per_name, totals.author_name.eqNullSafe(ids_per_name.author_name)) \
+        .select(totals.author_id, totals.author_name, "sales", "total_quantity", "total_sales",
+                "ids_sharing_name")
+
+
 def author_raw_vs_distinct(book: DataFrame) -> DataFrame:
     """Per author_name, totals over raw rows next to totals over distinct whole rows.
 
@@ -317,6 +330,10 @@ def run_author_id_totals(spark: SparkSession, root: str) -> DataFrame:
     return author_id_totals(load_books(spark, root))
 
 
+def run_author_id_name_totals(spark: SparkSession, root: str) -> DataFrame:
+    return author_id_name_totals(load_books(spark, root))
+
+
 def run_author_raw_vs_distinct(spark: SparkSession, root: str) -> DataFrame:
     return author_raw_vs_distinct(load_books(spark, root))
 
@@ -398,6 +415,17 @@ select author_id, count(*) as sales, sum(quantity) as total_quantity,
        sum(quantity * price) as total_sales
 from (select distinct author_id, sale_id, book_id, sale_date, quantity, price from book_wide)
 group by author_id"""
+AUTHOR_ID_NAME_TOTALS_SQL = """
+with t as (
+  select author_id, author_name, count(*) as sales, sum(quantity) as total_quantity,
+         sum(quantity * price) as total_sales
+  from (select distinct author_id, author_name, sale_id, book_id, sale_date, quantity, price
+        from book_wide)
+  group by 1, 2),
+n as (select author_name, count(*) as ids_sharing_name
+      from (select distinct author_id, author_name from book_wide) group by 1)
+select t.*, n.ids_sharing_name
+from t join n on t.author_name is not distinct from n.author_name"""
 AUTHOR_RAW_VS_DISTINCT_SQL = """
 with raw as (
   select author_name, coalesce(sum(quantity), 0) as raw_quantity,

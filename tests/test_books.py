@@ -14,6 +14,7 @@ CASES = [
     (books.run_top_titles_by_revenue, books.TOP_TITLES_BY_REVENUE_SQL),
     (books.run_author_id_totals, books.AUTHOR_ID_TOTALS_SQL),
     (books.run_author_raw_vs_distinct, books.AUTHOR_RAW_VS_DISTINCT_SQL),
+    (books.run_author_id_name_totals, books.AUTHOR_ID_NAME_TOTALS_SQL),
     (books.run_conflicting_attributes, books.CONFLICTING_ATTRIBUTES_SQL),
     (books.run_reused_sale_ids, books.REUSED_SALE_IDS_SQL),
     (books.run_monthly_running_totals, books.MONTHLY_RUNNING_TOTALS_SQL),
