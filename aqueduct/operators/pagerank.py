@@ -23,12 +23,16 @@ typically in a small fraction of the iterations.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqueduct.session import checkpoint_root
 
+EDGES_PER_PARTITION = 500_000
+
 
 def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float = 0.85,
                        tolerance: float = 1e-10, max_iterations: int = 500,
@@ -41,7 +45,6 @@ def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
     """
     spark = pairs.sparkSession
     checkpoint_root(spark)
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = (pairs.where(F.col(left).isNotNull() & F.col(right).isNotNull())
              .select(F.col(left).cast("string").alias("l"), F.col(right).cast("string").alias("r"))
              .distinct())
@@ -56,6 +59,12 @@ def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
     if not sizes["n"]:
         return nodes.select("side", "id", F.lit(None).cast("double").alias("score"))
     n, degrees = sizes["n"], float(sizes["degrees"])
+    if not partitions:
+        # About EDGES_PER_PARTITION edge ends per task, between the cluster's parallelism and
+        # the session's shuffle partition count.
+        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = math.ceil(degrees / EDGES_PER_PARTITION)
+        partitions = max(1, min(cap, max(spark.sparkContext.defaultParallelism, wanted)))
     hub_degree = max(1.0, degrees / partitions, float(min_hub_edges))
     salted = nodes.where(F.col("deg") > hub_degree).limit(1).count() > 0
     keys = ["src_side", "src", "salt"] if salted else ["src_side", "src"]
@@ -75,6 +84,9 @@ def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
     sign = F.when(F.col("side") == 0, 1.0).otherwise(-1.0)
     ranks = (nodes.withColumn("score", F.lit(1.0 / n))
              .repartition(partitions, "side", "id").checkpoint(eager=True))
+    previous_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    # The loop's own aggregations and joins use the same partition count as the edge list.
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
         for _ in range(max_iterations):
             sources = ranks.select(F.col("side").alias("src_side"), F.col("id").alias("src"),
@@ -98,4 +110,5 @@ def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
                 break
         return ranks.select("side", "id", "score")
     finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous_partitions)
         edges.unpersist()
