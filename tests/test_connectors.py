@@ -72,6 +72,7 @@ def test_strict_json_flattening_fails_on_a_rejected_message(spark):
     from pyspark.sql import functions as F
 
     from aqueduct.plans.metrics import flatten_json_strict
+    # Made-up messages: one valid reading, then one with a quoted value.
     good = '{"metricName":"a","value":1,"timestamp":"t","host":"h","region":"r"}'
 
     def topic(values):
