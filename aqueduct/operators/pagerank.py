@@ -7,9 +7,9 @@ so no rank mass dangles and the scores sum to 1.
 Each iteration is one join of the edge list (hash-partitioned on its source once and cached)
 with the current scores, and one aggregation of the contributions by target, with map-side
 partial sums, so a hub target costs one partial row per task. When some source is a hub, whose
-edges exceed an even share of one partition (and a minimum count), its edges are spread over ``partitions`` salts by
-target and only its score row is replicated once per salt, so the join stays exact and no task
-holds a hub's whole edge list. The score table holds one row per
+edges exceed an even share of one partition (and a minimum count), its edges are spread over
+``partitions`` salts by target and only its score row is replicated once per salt, so the join
+stays exact and no task holds a hub's whole edge list. The score table holds one row per
 node; it is checkpointed after every iteration, which keeps the plan flat and lets the loop
 resume from the last iteration if an executor is lost.
 

@@ -43,17 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder already set on the
-    context). When neither is set, creates a private local folder and registers it, so that
-    ``DataFrame.checkpoint`` and streaming checkpoints work in single-machine runs.
+    context). When neither is set, creates a private local folder and registers it on the
+    context, so that ``DataFrame.checkpoint`` and streaming checkpoints work in single-machine
+    runs.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="aqueduct-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

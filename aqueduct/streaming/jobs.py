@@ -117,7 +117,7 @@ def run_end_to_end_average(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- windowed aggregates --------------------------------------------------------------------
 
-def _run_partials(spark: SparkSession, stream: DataFrame, partials, schema, name: str) -> str:
+def _run_partials(spark: SparkSession, stream: DataFrame, partials, name: str) -> str:
     folders = Folders(job_folder(spark, name))
     run_to_completion(agg.partials_stream(stream, partials, folders.output), folders.checkpoint())
     return folders.output
@@ -133,25 +133,25 @@ def _log_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def run_minute_avg_stream(spark: SparkSession, root: str) -> DataFrame:
     out = _run_partials(spark, _json_stream(spark, root), agg.minute_avg_partials,
-                        agg.MINUTE_PARTIALS, "metrics_minute_avg")
+                        "metrics_minute_avg")
     return agg.minute_avg_result(agg.read_partials(spark, out, agg.MINUTE_PARTIALS))
 
 
 def run_sliding_host_avg_stream(spark: SparkSession, root: str) -> DataFrame:
     out = _run_partials(spark, _json_stream(spark, root), agg.sliding_host_avg_partials,
-                        agg.SLIDING_PARTIALS, "metrics_sliding_host_avg")
+                        "metrics_sliding_host_avg")
     return agg.sliding_host_avg_result(agg.read_partials(spark, out, agg.SLIDING_PARTIALS))
 
 
 def run_distinct_hosts_approx_stream(spark: SparkSession, root: str) -> DataFrame:
     out = _run_partials(spark, _json_stream(spark, root), agg.distinct_hosts_partials,
-                        agg.HOST_PARTIALS, "metrics_distinct_hosts")
+                        "metrics_distinct_hosts")
     return agg.distinct_hosts_result(agg.read_partials(spark, out, agg.HOST_PARTIALS))
 
 
 def run_hourly_action_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     out = _run_partials(spark, _log_stream(spark, root), agg.hourly_action_partials,
-                        agg.HOURLY_PARTIALS, "logs_hourly_actions")
+                        "logs_hourly_actions")
     return agg.hourly_action_result(agg.read_partials(spark, out, agg.HOURLY_PARTIALS))
 
 
