@@ -14,19 +14,28 @@ from aqueduct.sources.files import stream_parquet
 
 
 def kafka_source_options(servers: str, topic: str, group_id: str | None = None,
-                         starting_offsets: str = "earliest") -> dict:
+                         starting_offsets: str = "earliest",
+                         max_offsets_per_trigger: int | None = None) -> dict:
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic,
                "startingOffsets": starting_offsets, "failOnDataLoss": "false"}
     if group_id:
         options["kafka.group.id"] = group_id
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return options
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, group_id: str | None = None,
-               starting_offsets: str = "earliest") -> DataFrame:
-    """A Kafka topic as a stream, from the earliest offset, tolerating expired offsets."""
-    return (spark.readStream.format("kafka")
-            .options(**kafka_source_options(servers, topic, group_id, starting_offsets)).load())
+               starting_offsets: str = "earliest",
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A Kafka topic as a stream, from the earliest offset, tolerating expired offsets.
+
+    ``max_offsets_per_trigger`` bounds each micro-batch, and so what one task of a keyed
+    writer holds, when a backlog is replayed.
+    """
+    options = kafka_source_options(servers, topic, group_id, starting_offsets,
+                                   max_offsets_per_trigger)
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:

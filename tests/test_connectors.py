@@ -13,6 +13,8 @@ def test_kafka_source_reads_from_the_earliest_offset_and_tolerates_lost_data():
                        "startingOffsets": "earliest", "failOnDataLoss": "false",
                        "kafka.group.id": "g1"}
     assert "kafka.group.id" not in kafka_source_options("b", "t")
+    assert kafka_source_options("b", "t", max_offsets_per_trigger=1000)[
+        "maxOffsetsPerTrigger"] == "1000"
     assert kafka_sink_options("b", "out") == {"kafka.bootstrap.servers": "b", "topic": "out"}
 
 
