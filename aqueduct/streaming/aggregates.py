@@ -18,7 +18,7 @@ from aqueduct.functions.columns import iso_utc_time, log_time, normalized_action
 from aqueduct.operators.sessions import (bucket_summaries, merge_bucket_summaries, session_rows,
                                          sessions_from_buckets)
 from aqueduct.plans.metrics import accepted_json_readings
-from aqueduct.streaming.runner import read_batches, route_batches, write_batch
+from aqueduct.streaming.runner import path_exists, read_batches, route_batches, write_batch
 
 # lgConfigK of the host sketches: 2^14 buckets, about 0.8% relative standard error.
 HOST_SKETCH_LG_K = 14
@@ -138,8 +138,71 @@ def partials_stream(stream: DataFrame, partials, path: str):
     return route_batches(stream, sink)
 
 
-def read_partials(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return read_batches(spark, path, schema)
+COMPACTED_SUFFIX = "_compacted"
+
+
+def _latest_compaction(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """The newest complete compaction of ``path``: (last batch folded in, its folder)."""
+    root = path + COMPACTED_SUFFIX
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    hadoop_root = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hadoop_root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(hadoop_root):
+        name = status.getPath().getName()
+        if name.startswith("through=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append((int(name.split("=", 1)[1]), status.getPath().toString()))
+    return max(done) if done else None
+
+
+def read_partials(spark: SparkSession, path: str, schema: T.StructType,
+                  through: int | None = None) -> DataFrame:
+    """Partials stored under ``path``: the newest compaction, if any, plus the batches after it
+    (up to ``through``, when given)."""
+    compaction = _latest_compaction(spark, path)
+    if compaction is None:
+        return read_batches(spark, path, schema, through=through)
+    last, folder = compaction
+    folded = spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+    return folded.unionByName(read_batches(spark, path, schema, after=last, through=through))
+
+
+def compact_partials(spark: SparkSession, path: str, schema: T.StructType, merge,
+                     through: int) -> str:
+    """Fold every partial up to batch ``through`` into one new compaction generation.
+
+    ``merge`` re-aggregates partials into partials of the same schema (sums of counts and sums,
+    unions of sketches). Readers switch to the generation once it is complete; nothing is
+    deleted, so a reader or a stream running meanwhile is never disturbed, and removing folded
+    batch folders is left to the storage's retention rules. Keeps the read cost of a
+    long-running stream bounded by the batches since the last compaction.
+    """
+    folder = f"{path}{COMPACTED_SUFFIX}/through={through}"
+    merge(read_partials(spark, path, schema, through=through)).select(
+        *schema.fieldNames()).write.mode("overwrite").parquet(folder)
+    return folder
+
+
+def merge_minute_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("window_start", "metricName").agg(
+        F.sum("readings").alias("readings"), F.sum("value_sum").alias("value_sum"))
+
+
+def merge_sliding_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("window_start", "host", "metricName").agg(
+        F.sum("readings").alias("readings"), F.sum("value_sum").alias("value_sum"))
+
+
+def merge_host_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("window_start", "region").agg(
+        F.hll_union_agg("hosts", True).alias("hosts"))
+
+
+def merge_hourly_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("window_start", "action").agg(F.sum("count").alias("count"))
 
 
 def sessions_stream(stream: DataFrame, path: str, gap_seconds: int = 30 * 60):

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -58,8 +58,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All micro-batch outputs under ``path`` (without the batch column); empty if none yet."""
+def read_batches(spark: SparkSession, path: str, schema: StructType,
+                 after: int | None = None, through: int | None = None) -> DataFrame:
+    """Micro-batch outputs under ``path`` (without the batch column), optionally only batches
+    with ``after < batch_id <= through``; empty if none yet. The batch bounds prune folders."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    with_batch = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
+    df = spark.read.schema(with_batch).parquet(path)
+    if after is not None:
+        df = df.where(F.col(BATCH_COLUMN) > after)
+    if through is not None:
+        df = df.where(F.col(BATCH_COLUMN) <= through)
+    return df.select(*schema.fieldNames())

@@ -133,3 +133,29 @@ def test_latest_files_keep_each_names_last_batch(spark, scratch):
                           ("../b", 3.0, "t0", "h", "r")])
     for dirpath, _, files in os.walk(root):
         assert os.path.realpath(dirpath).startswith(os.path.realpath(root))
+
+
+def test_compacted_partials_give_the_same_result(spark, scratch):
+    from aqueduct.streaming import aggregates as agg
+    root = data_path("odd")
+    topic = spark.read.parquet(os.path.join(root, "metric_json_topic.parquet"))
+    parts = topic.randomSplit([1.0, 1.0, 1.0], seed=3)
+    path = os.path.join(scratch, "partials")
+    from aqueduct.streaming.runner import write_batch
+    for batch_id, part in enumerate(parts):
+        write_batch(agg.minute_avg_partials(part), batch_id, path)
+    before = normalized(agg.minute_avg_result(
+        agg.read_partials(spark, path, agg.MINUTE_PARTIALS)).collect())
+    agg.compact_partials(spark, path, agg.MINUTE_PARTIALS, agg.merge_minute_partials, through=1)
+    after = agg.read_partials(spark, path, agg.MINUTE_PARTIALS)
+    assert normalized(agg.minute_avg_result(after).collect()) == before
+    assert normalized(agg.minute_avg_result(after).collect()) == normalized(duckdb_rows(
+        jobs.MINUTE_AVG_STREAM_SQL, root, TABLES))
+    hosts = os.path.join(scratch, "hosts")
+    for batch_id, part in enumerate(parts):
+        write_batch(agg.distinct_hosts_partials(part), batch_id, hosts)
+    want = normalized(agg.distinct_hosts_result(
+        agg.read_partials(spark, hosts, agg.HOST_PARTIALS)).collect())
+    agg.compact_partials(spark, hosts, agg.HOST_PARTIALS, agg.merge_host_partials, through=2)
+    assert normalized(agg.distinct_hosts_result(
+        agg.read_partials(spark, hosts, agg.HOST_PARTIALS)).collect()) == want
