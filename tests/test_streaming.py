@@ -159,3 +159,21 @@ def test_compacted_partials_give_the_same_result(spark, scratch):
     agg.compact_partials(spark, hosts, agg.HOST_PARTIALS, agg.merge_host_partials, through=2)
     assert normalized(agg.distinct_hosts_result(
         agg.read_partials(spark, hosts, agg.HOST_PARTIALS)).collect()) == want
+
+
+def test_processing_time_trigger_runs_until_stopped(spark, scratch):
+    from aqueduct.sources.topics import stream_topic_table
+    from aqueduct.streaming import aggregates as agg
+    from aqueduct.streaming.runner import run_stream
+    root = data_path("sf0.001")
+    stream = stream_topic_table(spark, os.path.join(root, "metric_json_topic.parquet"))
+    path = os.path.join(scratch, "partials")
+    query = run_stream(agg.partials_stream(stream, agg.minute_avg_partials, path),
+                       os.path.join(scratch, "checkpoint"), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = agg.minute_avg_result(agg.read_partials(spark, path, agg.MINUTE_PARTIALS))
+    assert normalized(got.collect()) == normalized(duckdb_rows(jobs.MINUTE_AVG_STREAM_SQL, root,
+                                                               TABLES))
