@@ -36,10 +36,14 @@ def bucket_summaries(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return buckets, items
 
 
+def merge_buckets(buckets: DataFrame) -> DataFrame:
+    """Bucket summaries of disjoint inputs merged into one per (user, bucket)."""
+    return buckets.groupBy("_u", "_b").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"),
+                                           F.sum("_n").alias("_n"))
+
+
 def merge_bucket_summaries(buckets: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    merged = buckets.groupBy("_u", "_b").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"),
-                                             F.sum("_n").alias("_n"))
-    return merged, items.select("_u", "_b", "_i").distinct()
+    return merge_buckets(buckets), items.select("_u", "_b", "_i").distinct()
 
 
 def sessions_from_buckets(buckets: DataFrame, items: DataFrame, user: str,

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqueduct.functions.columns import iso_utc_time, log_time, normalized_action, truncate_time
-from aqueduct.operators.sessions import (bucket_summaries, merge_bucket_summaries, session_rows,
-                                         sessions_from_buckets)
+from aqueduct.operators.sessions import (bucket_summaries, merge_bucket_summaries, merge_buckets,
+                                         session_rows, sessions_from_buckets)
 from aqueduct.plans.metrics import accepted_json_readings
 from aqueduct.streaming.runner import path_exists, read_batches, route_batches, write_batch
 
@@ -223,6 +223,12 @@ def sessions_result(spark: SparkSession, path: str, gap_seconds: int = 30 * 60)
     """Sessions over everything the stream has stored so far; late rows merge into the
     sessions they belong to."""
     buckets, items = merge_bucket_summaries(
-        read_batches(spark, f"{path}/buckets", SESSION_BUCKETS),
-        read_batches(spark, f"{path}/items", SESSION_ITEMS))
+        read_partials(spark, f"{path}/buckets", SESSION_BUCKETS),
+        read_partials(spark, f"{path}/items", SESSION_ITEMS))
     return sessions_from_buckets(buckets, items, "user_id", gap_seconds)
+
+
+def compact_sessions(spark: SparkSession, path: str, through: int) -> None:
+    """Fold the session bucket summaries of batches up to ``through`` into one generation."""
+    compact_partials(spark, f"{path}/buckets", SESSION_BUCKETS, merge_buckets, through)
+    compact_partials(spark, f"{path}/items", SESSION_ITEMS, lambda i: i.distinct(), through)

@@ -177,3 +177,24 @@ def test_processing_time_trigger_runs_until_stopped(spark, scratch):
     got = agg.minute_avg_result(agg.read_partials(spark, path, agg.MINUTE_PARTIALS))
     assert normalized(got.collect()) == normalized(duckdb_rows(jobs.MINUTE_AVG_STREAM_SQL, root,
                                                                TABLES))
+
+
+def test_compacted_session_buckets_give_the_same_sessions(spark, scratch):
+    from aqueduct.functions.columns import log_time
+    from aqueduct.operators.sessions import bucket_summaries, session_rows
+    from aqueduct.plans.logs import SESSIONS_SQL
+    from aqueduct.streaming import aggregates as agg
+    from aqueduct.streaming.runner import write_batch
+    root = data_path("odd")
+    logs_df = spark.read.parquet(os.path.join(root, "user_logs.parquet"))
+    path = os.path.join(scratch, "sessions")
+    for batch_id, part in enumerate(logs_df.randomSplit([1.0, 1.0, 1.0], seed=5)):
+        rows = session_rows(part.withColumn("_time", log_time("timestamp")), "user_id", "_time",
+                            "item_id", 1800)
+        buckets, items = bucket_summaries(rows)
+        write_batch(buckets, batch_id, f"{path}/buckets")
+        write_batch(items, batch_id, f"{path}/items")
+    want = normalized(duckdb_rows(SESSIONS_SQL, root, TABLES))
+    assert normalized(agg.sessions_result(spark, path).collect()) == want
+    agg.compact_sessions(spark, path, through=1)
+    assert normalized(agg.sessions_result(spark, path).collect()) == want
