@@ -235,6 +235,7 @@ def run_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_avg_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Mean no2, o3 and pm10 per station_name over the store."""
     return avg_by_station(load_store(spark, root))
 
 
@@ -243,6 +244,7 @@ def run_avg_by_location(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_avg_by_station_vegetation(spark: SparkSession, root: str) -> DataFrame:
+    """Mean no2, o3 and pm10 per (station_name, vegitation_high) over the store."""
     return avg_by_station_vegetation(load_store(spark, root))
 
 
@@ -251,6 +253,7 @@ def run_rename_positional(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_readings_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """The number of incoming readings, repeated and all-null rows included."""
     return row_count(load_readings(spark, root))
 
 

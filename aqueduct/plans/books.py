@@ -315,6 +315,7 @@ def run_sales_by_title(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sales_by_author(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per author_name over the raw rows, repeats included."""
     return sales_by_author_name(load_books(spark, root))
 
 

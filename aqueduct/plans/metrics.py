@@ -258,11 +258,13 @@ def publish_json(records: DataFrame, topic_folder: str, topic: str = "metric-rec
 # ---- jobs over a folder of tables -----------------------------------------------------------
 
 def run_parse_json_records(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted JSON readings with partition and offset; rejects are written apart."""
     folder = job_folder(spark, "metric_json_parse")
     return split_messages(parse_json_messages(load_json_topic(spark, root)), folder).accepted
 
 
 def run_decode_protobuf_records(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded protobuf readings with partition and offset; rejects are written apart."""
     folder = job_folder(spark, "metric_proto_decode")
     return split_messages(decode_proto_messages(load_proto_topic(spark, root)), folder).accepted
 

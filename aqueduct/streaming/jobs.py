@@ -132,30 +132,36 @@ def _log_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_minute_avg_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and mean value per metric and event-time minute, from the JSON topic stream."""
     out = _run_partials(spark, _json_stream(spark, root), agg.minute_avg_partials,
                         "metrics_minute_avg")
     return agg.minute_avg_result(agg.read_partials(spark, out, agg.MINUTE_PARTIALS))
 
 
 def run_sliding_host_avg_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and mean value per host and metric over five-minute windows sliding by one
+    minute, from the JSON topic stream."""
     out = _run_partials(spark, _json_stream(spark, root), agg.sliding_host_avg_partials,
                         "metrics_sliding_host_avg")
     return agg.sliding_host_avg_result(agg.read_partials(spark, out, agg.SLIDING_PARTIALS))
 
 
 def run_distinct_hosts_approx_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct hosts per region and event-time hour, from the JSON topic stream."""
     out = _run_partials(spark, _json_stream(spark, root), agg.distinct_hosts_partials,
                         "metrics_distinct_hosts")
     return agg.distinct_hosts_result(agg.read_partials(spark, out, agg.HOST_PARTIALS))
 
 
 def run_hourly_action_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per normalized action and UTC hour, from the activity log read as a stream."""
     out = _run_partials(spark, _log_stream(spark, root), agg.hourly_action_partials,
                         "logs_hourly_actions")
     return agg.hourly_action_result(agg.read_partials(spark, out, agg.HOURLY_PARTIALS))
 
 
 def run_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of 30 idle minutes per user, from the activity log read as a stream."""
     folders = Folders(job_folder(spark, "logs_sessions_stream"))
     run_to_completion(agg.sessions_stream(_log_stream(spark, root), folders.output),
                       folders.checkpoint())
