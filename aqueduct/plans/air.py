@@ -20,10 +20,12 @@ from aqueduct.operators.aggregate import grouped_means, profile
 from aqueduct.operators.quality import column_quality, repeated_keys
 from aqueduct.operators.quantiles import grouped_quantiles
 from aqueduct.operators.ranking import top_n
-from aqueduct.operators.upsert import keyed_upsert, split_null_keys
+from aqueduct.operators.upsert import keyed_upsert, one_row_per_key, split_null_keys
 from aqueduct.schemas import AIR_KEY, AIR_MEASURES, AIR_STORE_COLUMNS, POLLUTANTS
 from aqueduct.session import job_folder
+from aqueduct.sinks.cassandra import write_cassandra
 from aqueduct.sinks.files import write_parquet
+from aqueduct.sources.cassandra import read_cassandra
 from aqueduct.sources.files import read_csv_inferred
 
 
@@ -92,6 +94,26 @@ def load_into_store(readings: DataFrame, store: DataFrame) -> StoreLoad:
                      store=keyed_upsert(store.select(*AIR_STORE_COLUMNS), updates, AIR_KEY))
 
 
+def load_csv_into_cassandra(spark: SparkSession, csv_path: str, keyspace: str,
+                            table: str) -> StoreLoad:
+    """The load job against Cassandra: read the CSV with inferred types, profile it, rename its
+    columns, keep null keys apart and append one row per key; Cassandra makes the append an
+    upsert on (station_name, date). Returns the profile and rejects; ``store`` is the table
+    as read back through the connector."""
+    readings = read_readings_csv(spark, csv_path)
+    stats = profile(readings, [f.name for f in readings.schema.fields
+                               if isinstance(f.dataType, T.NumericType)])
+    updates, rejected = split_null_keys(rename_positional(readings), AIR_KEY)
+    write_cassandra(one_row_per_key(updates, AIR_KEY), keyspace, table)
+    return StoreLoad(profile=stats, rejected=rejected,
+                     store=read_cassandra(spark, keyspace, table))
+
+
+def reports_from_cassandra(spark: SparkSession, keyspace: str, table: str) -> StoreReports:
+    """The store profile and pollutant reports over a store kept in Cassandra."""
+    return profile_and_report(read_cassandra(spark, keyspace, table))
+
+
 # ---- store reports ------------------------------------------------------------------------------
 
 def store_profile(store: DataFrame) -> DataFrame:

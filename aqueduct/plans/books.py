@@ -24,6 +24,8 @@ from aqueduct.operators.ranking import top_n
 from aqueduct.schemas import AUTHOR_COLUMNS, BOOK_COLUMNS, SALE_COLUMNS
 from aqueduct.session import job_folder
 from aqueduct.sinks.files import write_parquet
+from aqueduct.sinks.jdbc import write_jdbc
+from aqueduct.sources.jdbc import read_jdbc
 
 
 def load_books(spark: SparkSession, root: str) -> DataFrame:
@@ -296,6 +298,15 @@ def normalize_and_report(book: DataFrame,
     return list(NORMALIZED_TABLES)
 
 
+def normalize_database_table(spark: SparkSession, url: str, source_table: str,
+                             properties: dict | None = None, **partitioning) -> list[str]:
+    """The normalization job against a relational database: read ``source_table`` over JDBC
+    (in parallel slices when ``partitioning`` names a partition column and bounds, or
+    predicates) and replace the six normalized and report tables in the same database."""
+    book = read_jdbc(spark, url, source_table, properties, **partitioning)
+    return normalize_and_report(book, lambda df, name: write_jdbc(df, url, name, properties))
+
+
 # ---- jobs over a folder of tables -----------------------------------------------------------
 
 def run_normalized_books(spark: SparkSession, root: str) -> DataFrame:
