@@ -95,7 +95,8 @@ def split_messages(classified: DataFrame, folder: str) -> Split:
                      "partition", "offset", "payload"))
 
 
-def has_all_fields(df: DataFrame) -> F.Column:
+def has_all_fields() -> F.Column:
+    """True when none of the five reading fields is null."""
     ok = F.lit(True)
     for name in METRIC_FIELDS:
         ok = ok & F.col(name).isNotNull()
@@ -105,7 +106,7 @@ def has_all_fields(df: DataFrame) -> F.Column:
 def encode_records(records: DataFrame) -> DataFrame:
     """Every reading with ``accepted`` (no null field) and ``value``, the Base64 text of its
     proto3 message, null when rejected: proto3 cannot tell null from '' or 0.0."""
-    ok = has_all_fields(records)
+    ok = has_all_fields()
     fields = [F.when(ok, F.col(n)) for n in METRIC_FIELDS]
     encoded = F.when(ok, base64_text(encode_metric(*fields)))
     return records.select(*[F.col(n).alias(f"_{n}") for n in METRIC_FIELDS],
