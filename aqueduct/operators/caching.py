@@ -21,6 +21,16 @@ def cached_reports(df: DataFrame, reports: dict[str, Callable[[DataFrame], DataF
     checkpoint_root(df.sparkSession)
     held = df.persist(level)
     try:
-        return {name: build(held).checkpoint(eager=True) for name, build in reports.items()}
+        return {name: _materialize(build(held), level) for name, build in reports.items()}
     finally:
         held.unpersist()
+
+
+def _materialize(report: DataFrame, level: StorageLevel) -> DataFrame:
+    """A reliable checkpoint of ``report``, computed once: the checkpoint write reads the
+    report from memory instead of computing it a second time."""
+    cached = report.persist(level)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
