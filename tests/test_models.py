@@ -73,3 +73,51 @@ def test_transitions_follow_each_users_time_order(spark):
     got = sorted((r.user_id, r.prev_action, r.action)
                  for r in models.action_transitions(df).collect())
     assert got == [("u", "click", "purchase"), ("u", "view", "click")]
+
+
+def test_sales_forecast_matches_a_least_squares_line(spark):
+    import datetime as dt
+
+    from aqueduct.plans import books
+    from tests.oracle import duckdb_rows
+    root = data_path("sf0.001")
+    monthly = duckdb_rows("""
+        select g.genre, cast(date_trunc('month', s.sale_date) as date) as month,
+               cast(sum(s.quantity * s.price) as double) as revenue
+        from (select distinct sale_id, book_id, sale_date, quantity, price from book_wide
+              where book_id is not null and sale_date is not null) s
+        join (select distinct book_id, genre from book_wide where book_id is not null) g
+          on s.book_id = g.book_id
+        group by 1, 2 having sum(s.quantity * s.price) is not null""", root, ["book_wide"])
+    series = {}
+    for genre, month, revenue in monthly:
+        series.setdefault(genre, []).append(((month.year - 2000) * 12 + month.month - 1, revenue))
+    got = {(r.genre, r.step): r for r in books.run_monthly_sales_forecast(spark, root).collect()}
+    assert {g for g, _ in got} == set(series)
+    for genre, points in series.items():
+        t = np.array([p[0] for p in points], dtype=float)
+        y = np.array([p[1] for p in points])
+        last = int(t.max())
+        for step in (1, 2, 3):
+            if len(points) > 1 and np.ptp(t) > 0:
+                slope, intercept = np.polyfit(t, y, 1)
+                want = max(intercept + slope * (last + step), 0.0)
+            else:
+                want = max(float(y.mean()), 0.0)
+            row = got[(genre, step)]
+            year, month = divmod(last + step, 12)
+            assert row.sale_month == dt.date(2000 + year, month + 1, 1).strftime("%Y-%m")
+            assert abs(row.forecast_sales - want) <= 1e-6 * max(1.0, abs(want))
+
+
+def test_anomaly_scores_only_score_later_readings(spark):
+    from aqueduct.plans import metrics
+    root = data_path("odd")
+    scored = metrics.run_anomaly_scores(spark, root)
+    rows = scored.collect()
+    assert rows and all(r.anomalous == (r.anomaly_score > 3.5) for r in rows)
+    assert all(r.history_n > 0 and r.mad >= 0 for r in rows)
+    first_scored = min(r.event_time for r in rows)
+    history_times = (spark.read.parquet(f"{root}/metric_records.parquet")
+                     .select(metrics.iso_utc_time("timestamp").alias("t")).where("t is not null"))
+    assert history_times.where(F.col("t") >= first_scored).count() >= len(rows)
