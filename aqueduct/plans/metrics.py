@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aqueduct import tables
@@ -236,6 +236,32 @@ def anomaly_scores(records: DataFrame, history_fraction: float = 0.8) -> DataFra
                         (score > 3.5).alias("anomalous"))
 
 
+def error_rate_bursts(records: DataFrame, threshold: float = 50.0) -> DataFrame:
+    """Runs of consecutive UTC minutes in which a host's mean error_rate_percentage exceeds
+    ``threshold``: host, burst_start, burst_end (start of the last minute), minutes and the
+    peak minute mean.
+
+    Readings are first reduced to one row per (host, minute); runs are then numbered over
+    those rows (minute index minus its rank), so a window partition holds at most one row per
+    minute of one host, however many readings the host sends.
+    """
+    rates = (records.where((F.col("metricName") == "error_rate_percentage")
+                           & F.col("host").isNotNull() & F.col("value").isNotNull())
+             .withColumn("_et", iso_utc_time("timestamp")).where(F.col("_et").isNotNull()))
+    minutes = (rates.groupBy("host", F.floor(F.unix_seconds("_et") / 60).alias("_m"))
+               .agg(F.avg("value").alias("_rate"))
+               .where(F.col("_rate") > threshold))
+    order = Window.partitionBy("host").orderBy("_m")
+    runs = minutes.withColumn("_run", F.col("_m") - F.row_number().over(order))
+    bursts = runs.groupBy("host", "_run").agg(F.min("_m").alias("_first"),
+                                              F.max("_m").alias("_last"),
+                                              F.count(F.lit(1)).alias("minutes"),
+                                              F.max("_rate").alias("peak_error_rate"))
+    return bursts.select("host", F.timestamp_seconds(F.col("_first") * 60).alias("burst_start"),
+                         F.timestamp_seconds(F.col("_last") * 60).alias("burst_end"),
+                         "minutes", "peak_error_rate")
+
+
 def file_average(records: DataFrame, path: str) -> DataFrame:
     """Mean value per metricName, written as a headerless CSV folder replacing the previous
     one, and read back from it."""
@@ -312,6 +338,10 @@ def run_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return anomaly_scores(load_records(spark, root))
 
 
+def run_error_rate_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return error_rate_bursts(load_records(spark, root))
+
+
 def run_file_average(spark: SparkSession, root: str) -> DataFrame:
     path = f"{job_folder(spark, 'metric_average')}/average"
     return file_average(load_records(spark, root), path)
@@ -384,3 +414,13 @@ select t.host, t.metricName, t.timestamp, t.value, s.mean, s.sd as stddev,
 from t join s using (host, metricName)
 where s.sd > 0 and abs(t.value - s.mean) > 3 * s.sd"""
 FILE_AVERAGE_SQL = "select metricName, avg(value) as avg_value from metric_records group by 1"
+ERROR_RATE_BURSTS_SQL = f"""
+with m as (
+  select host, floor(epoch(et) / 60) as m, avg(value) as rate
+  from (select host, value, {ISO_TIME_SQL} as et from metric_records
+        where metricName = 'error_rate_percentage' and host is not null and value is not null)
+  where et is not null group by 1, 2 having avg(value) > 50),
+r as (select *, m - row_number() over (partition by host order by m) as run from m)
+select host, to_timestamp(min(m) * 60) as burst_start, to_timestamp(max(m) * 60) as burst_end,
+       count(*) as minutes, max(rate) as peak_error_rate
+from r group by host, run"""

@@ -19,6 +19,7 @@ CASES = [
     (metrics.run_ingest_lag_by_partition, metrics.INGEST_LAG_BY_PARTITION_SQL),
     (metrics.run_outlier_readings, metrics.OUTLIER_READINGS_SQL),
     (metrics.run_file_average, metrics.FILE_AVERAGE_SQL),
+    (metrics.run_error_rate_bursts, metrics.ERROR_RATE_BURSTS_SQL),
 ]
 
 
@@ -85,3 +86,25 @@ def test_published_json_parses_back_to_rows(spark, folder):
     def key(d):
         return tuple((d.get(f) is None, str(d.get(f))) for f in fields)
     assert sorted(map(key, got)) == sorted(map(key, rows))
+
+
+def test_error_bursts_join_consecutive_minutes(spark):
+    import datetime as dt
+    # Made-up readings: minutes 0, 1 and 2 are above the threshold (minute 1 only on average),
+    # minute 3 is below, minute 4 is above again; another host has one hot minute.
+    rows = [("error_rate_percentage", 80.0, "2024-03-01T00:00:10.000Z", "h1", "r"),
+            ("error_rate_percentage", 90.0, "2024-03-01T00:01:05.000Z", "h1", "r"),
+            ("error_rate_percentage", 20.0, "2024-03-01T00:01:50.000Z", "h1", "r"),
+            ("error_rate_percentage", 60.0, "2024-03-01T00:02:00.000Z", "h1", "r"),
+            ("error_rate_percentage", 10.0, "2024-03-01T00:03:00.000Z", "h1", "r"),
+            ("error_rate_percentage", 70.0, "2024-03-01T00:04:59.999Z", "h1", "r"),
+            ("cpu_usage_percentage", 99.0, "2024-03-01T00:03:00.000Z", "h1", "r"),
+            ("error_rate_percentage", 55.0, "2024-03-01T00:03:00.000Z", "h2", "r"),
+            ("error_rate_percentage", None, "2024-03-01T00:03:00.000Z", "h2", "r")]
+    df = spark.createDataFrame(rows, "metricName string, value double, timestamp string, "
+                                     "host string, region string")
+    got = sorted(tuple(r) for r in metrics.error_rate_bursts(df).collect())
+    t = dt.datetime(2024, 3, 1)
+    assert got == [("h1", t, t + dt.timedelta(minutes=2), 3, 80.0),
+                   ("h1", t + dt.timedelta(minutes=4), t + dt.timedelta(minutes=4), 1, 70.0),
+                   ("h2", t + dt.timedelta(minutes=3), t + dt.timedelta(minutes=3), 1, 55.0)]
