@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqueduct.llm import language, leaks, licenses, pieces, quality, secret_scan, shards, similar, token_counts
+from aqueduct.llm import language, leaks, licenses, pieces, quality, secret_scan, shards, similar, substrings, token_counts
 
 
 def tokenizer_file(name: str) -> str:
@@ -67,6 +67,12 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_quality(docs, trees)
 
 
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the long passages that stand anywhere else too."""
+    cut = substrings.cut_repeats(documents(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def group_similar(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates to which each document belongs."""
     return similar.similar_documents(documents(spark, folder))
