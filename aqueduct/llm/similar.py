@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from aqueduct.llm.batches import slices
 from aqueduct.llm.components import connected_components
+from aqueduct.llm.stored import stored
 from aqueduct.session import job_folder
 
 RUN = 5
@@ -218,10 +219,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     component is named by the smallest id that links lead to. A text without words has no tokens and
     links with nothing. Rows with the same text, or the same id, stay apart rows.
     """
-    spark = docs.sparkSession
-    folder = job_folder(spark, "similar")
-    docs.select(F.col(id_col).alias("id"), sketched(F.col(text_col)).alias("s")).select("id", "s.*").write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
+    folder = job_folder(docs.sparkSession, "similar")
+    sketches = stored(docs.select(F.col(id_col).alias("id"), sketched(F.col(text_col)).alias("s")).select("id", "s.*"), f"{folder}/sketches")
     classes = sketches.where("n > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     # Of the tokens sent, a class shares at least as many as the smaller of its own and its partner's extra.
     sent = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + F.greatest(F.lit(1), F.floor(F.col("n") / 10))
@@ -232,16 +231,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = texts.join(open_, F.col("id").eqNullSafe(F.col("text_id"))).select("class", all_tokens(F.col("text")).alias("set"))
     # An id may stand on rows with other texts too, and on many with the same.
     sets = sets.where(F.col("set.class") == F.col("class")).select("class", "set.tokens").dropDuplicates(["class"])
-    sets.write.parquet(f"{folder}/sets")
-    return _joined(sketches, classes, spark.read.parquet(f"{folder}/sets"), folder, id_col)
+    return _joined(sketches, classes, stored(sets, f"{folder}/sets"), folder, id_col)
 
 
 def _joined(sketches: DataFrame, classes: DataFrame, sets: DataFrame, folder: str, id_col: str) -> DataFrame:
-    spark = sketches.sparkSession
     sets = sets.join(own_tokens(sets, "tokens"), "class", "left").where(
         F.size("tokens") - F.coalesce("own", F.lit(0)) >= F.ceil(F.size("tokens") * PERCENT / 100)).select("class", "tokens")
-    sets.write.parquet(f"{folder}/open")
-    sets = spark.read.parquet(f"{folder}/open")
+    sets = stored(sets, f"{folder}/open")
     near = links_in_groups(sets).checkpoint()
     links = near.union(links_across_groups(sets, connected_components(near))).checkpoint()
     found = connected_components(links).withColumnRenamed("node", "class")

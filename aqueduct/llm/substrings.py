@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aqueduct.llm.batches import slices
+from aqueduct.llm.stored import stored
 from aqueduct.session import job_folder
 
 LENGTH = 400
-SEED = 32
+SEED = 128
 #: Strings in a block at most; longer runs, as in periodic text, are cut.
 LONGEST = 1024
 #: Blocks whose strings are ordered together in one task.
@@ -121,23 +122,29 @@ def repeated_strings(texts: list[bytes]) -> np.ndarray:
     """Whether each string of LENGTH bytes of the texts, in their order, is found twice or more.
 
     Round by round, every string gets the symbol before those it has. ``order`` lists the strings
-    sorted by the symbols so far; ``new`` marks those that differ from the one before them.
+    sorted by the symbols so far; ``new`` marks those that differ from the one before them. A string
+    that agrees with neither neighbour is alone from then on, and leaves the order.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     size = np.array([len(t) for t in texts])
     count = size - LENGTH + 1
-    order = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(np.cumsum(size) - size, count)
-    strings = order.copy()
+    strings = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(np.cumsum(size) - size, count)
+    order = strings.astype(np.int32)
     new = np.zeros(len(order), bool)
     for column in range(LENGTH - 1, -1, -1):
+        if not len(order):
+            break
         symbol = data[order + column]
-        kind = np.cumsum(new)  # equal for strings that agree so far
+        kind = np.cumsum(new, dtype=np.int32)  # equal for strings that agree so far
         by = np.argsort(symbol, kind="stable")
         order, symbol, kind = order[by], symbol[by], kind[by]
         new[1:] = (symbol[1:] != symbol[:-1]) | (kind[1:] != kind[:-1])
+        new[0] = True
+        if column % 4 == 0:
+            alone = new & np.append(new[1:], True)
+            order, new = order[~alone], new[~alone]
     again = np.zeros(len(data), bool)
-    same = ~new[1:]
-    again[order[1:][same]] = again[order[:-1][same]] = True
+    again[order] = True
     return again[strings]
 
 
@@ -182,30 +189,26 @@ def repeated_spans(docs: DataFrame, key: Column, text_col: str = "text") -> Data
 
     ``key`` must tell texts apart; rows with the same key and text count as several places.
     """
-    spark = docs.sparkSession
-    folder = job_folder(spark, "substrings")
+    folder = job_folder(docs.sparkSession, "substrings")
     rows = docs.select(key.alias("key"), F.col(text_col).alias("text"))
-    rows.select("key", F.explode(blocks(F.col("text"))).alias("b")).select("key", "b.*").write.parquet(f"{folder}/blocks")
-    every = spark.read.parquet(f"{folder}/blocks")
+    every = stored(rows.select("key", F.explode(blocks(F.col("text"))).alias("b")).select("key", "b.*"), f"{folder}/blocks")
     # Of each smallest hash that occurs again: whether it stands in blocks with different texts.
     again = every.groupBy("low").agg(F.count("*").alias("places"), (F.min("name") != F.max("name")).alias("differ"), F.max("inner").alias("inner"))
     again = again.where("places > 1 or inner").select("low", (F.col("differ") | F.col("inner")).alias("compare"))
-    every.join(again, "low").select("key", "start", "n", "low", "name", "compare").write.parquet(f"{folder}/open")
-    open_ = spark.read.parquet(f"{folder}/open")
-    texts = open_.groupBy("low", "name").agg(F.count("*").alias("places"), F.max("compare").alias("compare"), F.min(F.struct("key", "start", "n")).alias("at"))
-    texts.write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
+    open_ = stored(every.join(again, "low").select("key", "start", "n", "low", "name", "compare"), f"{folder}/open")
+    texts = stored(open_.groupBy("low", "name").agg(F.count("*").alias("places"), F.max("compare").alias("compare"),
+                                                    F.min(F.struct("key", "start", "n")).alias("at")), f"{folder}/texts")
     wanted = texts.where("compare").groupBy("at.key").agg(F.collect_list(F.struct("at.start", "at.n", "low", "name")).alias("places"))
-    cut = rows.join(wanted, "key").select(F.explode(cut_out(F.col("text"), F.col("places"))).alias("b")).select("b.*").dropDuplicates(["low", "name"])
+    cut = rows.join(wanted, "key").select(F.explode(cut_out(F.col("text"), F.col("places"))).alias("b")).select("b.*")
     buckets = max(1, -(-texts.where("compare").count() // TOGETHER))
-    runs = cut.groupBy(F.pmod(F.xxhash64("low"), F.lit(buckets)).alias("bucket")).applyInPandas(
-        lambda group: _compare(group[["low", "name", "text"]]), "low long, name long, skip long, n long")
+    runs = stored(cut.groupBy(F.pmod(F.xxhash64("low"), F.lit(buckets)).alias("bucket")).applyInPandas(
+        lambda group: _compare(group[["low", "name", "text"]].drop_duplicates(["low", "name"])), "low long, name long, skip long, n long"), f"{folder}/runs")
     whole = texts.where("places > 1").select("low", "name", F.lit(0).cast("long").alias("skip"), F.lit(None).cast("long").alias("run"))
     part = runs.withColumnRenamed("n", "run").join(texts.where("places = 1").select("low", "name"), ["low", "name"])
     start = F.col("start") + F.col("skip")
     spans = open_.join(whole.unionByName(part), ["low", "name"]).select(
         "key", F.struct(start.alias("start"), (start + F.coalesce("run", "n") + LENGTH - 1).alias("end")).alias("span"))
-    return spans.groupBy("key").agg(F.collect_set("span").alias("spans"))
+    return stored(spans.groupBy("key").agg(F.collect_set("span").alias("spans")), f"{folder}/spans")
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
