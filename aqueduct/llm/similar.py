@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aqueduct.llm.batches import slices
 from aqueduct.llm.components import connected_components
-from aqueduct.llm.stored import stored
+from aqueduct.llm.stored import discard, stored
 from aqueduct.session import job_folder
 
 RUN = 5
@@ -227,6 +227,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * PERCENT / 100) / 10))
     open_ = (classes.join(own_tokens(sketches, "low"), "class", "left")
              .where(sent - F.coalesce("own", F.lit(0)) >= least).select("class", "id"))
+    open_ = stored(open_, f"{folder}/candidates")
+    sketches = stored(sketches.select("id", "n", "class"), f"{folder}/classes")
+    discard(docs.sparkSession, f"{folder}/sketches")
+    classes = sketches.where("n > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     texts = docs.select(F.col(id_col).alias("text_id"), F.col(text_col).alias("text"))
     sets = texts.join(open_, F.col("id").eqNullSafe(F.col("text_id"))).select("class", all_tokens(F.col("text")).alias("set"))
     # An id may stand on rows with other texts too, and on many with the same.
@@ -238,8 +242,8 @@ def _joined(sketches: DataFrame, classes: DataFrame, sets: DataFrame, folder: st
     sets = sets.join(own_tokens(sets, "tokens"), "class", "left").where(
         F.size("tokens") - F.coalesce("own", F.lit(0)) >= F.ceil(F.size("tokens") * PERCENT / 100)).select("class", "tokens")
     sets = stored(sets, f"{folder}/open")
-    near = links_in_groups(sets).checkpoint()
-    links = near.union(links_across_groups(sets, connected_components(near))).checkpoint()
+    near = stored(links_in_groups(sets), f"{folder}/near")
+    links = stored(near.union(links_across_groups(sets, stored(connected_components(near), f"{folder}/groups"))), f"{folder}/links")
     found = connected_components(links).withColumnRenamed("node", "class")
     named = classes.select("class", "id").join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: Lets a query's shuffle files go when it ends, not when the driver happens to collect garbage.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -21,3 +21,9 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
         else:
             conf.set(FREE_SHUFFLES, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote with ``stored`` and has no more use for."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
