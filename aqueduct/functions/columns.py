@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Accepted activity-log time texts, both in UTC: "yyyy-MM-dd HH:mm:ss" with an optional fraction
 # of 1 to 6 digits, and "yyyy-MM-ddTHH:mm:ss.SSSZ".
-_LOG_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
-             r"|T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z)$")
-_ISO_MILLIS_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+_LOG_TIME = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+             r"|T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z)\z")
+_ISO_MILLIS_UTC = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

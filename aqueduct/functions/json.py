@@ -22,6 +22,18 @@ def _field_type(variant: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, f"$.{name}", "variant"))
 
 
+def _parsed(text: Column) -> Column:
+    """The VARIANT of a text that is one JSON value and nothing more; null for any other text.
+
+    Spark's parser stops after the first value. So the text is parsed as the first element of an array
+    whose second is the text's own hash: whatever follows the value breaks the array or moves the hash.
+    """
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = F.try_variant_get(both, "$[1]", "long") == mark
+    return F.when(alone, F.variant_get(both, "$[0]", "variant"))
+
+
 def parse_metric_json(payload: Column) -> Column:
     """A struct of the five typed reading fields plus ``accepted``; fields are null if rejected.
 
@@ -29,7 +41,7 @@ def parse_metric_json(payload: Column) -> Column:
     parses each payload only once.
     """
     binary = payload.cast("binary")
-    return metric_fields(F.try_parse_json(binary.cast("string")), F.is_valid_utf8(binary))
+    return metric_fields(_parsed(binary.cast("string")), F.is_valid_utf8(binary))
 
 
 def with_metric_json(df: DataFrame, payload: str, keep: list) -> DataFrame:
@@ -37,11 +49,13 @@ def with_metric_json(df: DataFrame, payload: str, keep: list) -> DataFrame:
 
     The VARIANT is produced by ``inline`` over a one-element array, so each payload is parsed
     once: Catalyst can neither copy the parse into filters pushed below it nor repeat it in
-    every field expression.
+    every field expression. A field that a message repeats counts with its last value, for which the
+    session's setting for repeated VARIANT keys is turned on.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     binary = F.col(payload).cast("binary")
     staged = df.select(*keep, F.inline(F.array(F.struct(
-        F.try_parse_json(binary.cast("string")).alias("_variant"),
+        _parsed(binary.cast("string")).alias("_variant"),
         F.is_valid_utf8(binary).alias("_utf8")))))
     kept = [c for c in staged.columns if c not in ("_variant", "_utf8")]
     fields = metric_fields(F.col("_variant"), F.col("_utf8")).alias("_r")

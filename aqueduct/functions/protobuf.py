@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from aqueduct.schemas import METRIC_FIELDS
 
 # Standard alphabet, padded, no line breaks or other characters; the empty text is valid.
-_BASE64_PADDED = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+_BASE64_PADDED = r"\A([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

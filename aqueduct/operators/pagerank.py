@@ -39,7 +39,8 @@ def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
                        partitions: int | None = None, min_hub_edges: int = 1_000_000) -> DataFrame:
     """Scores of all nodes: columns side (0 for ``left``, 1 for ``right``), id, score.
 
-    Iterates until the L1 change of the scores between iterations falls below ``tolerance``.
+    Iterates until the L1 change of the scores between iterations falls below ``tolerance``, and
+    raises an error if ``max_iterations`` don't get there.
     A source node is a hub, and its edges are salted, when it has more edges than both an even
     share of one partition and ``min_hub_edges``.
     """
@@ -60,11 +61,8 @@ def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
         return nodes.select("side", "id", F.lit(None).cast("double").alias("score"))
     n, degrees = sizes["n"], float(sizes["degrees"])
     if not partitions:
-        # About EDGES_PER_PARTITION edge ends per task, between the cluster's parallelism and
-        # the session's shuffle partition count.
-        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        wanted = math.ceil(degrees / EDGES_PER_PARTITION)
-        partitions = max(1, min(cap, max(spark.sparkContext.defaultParallelism, wanted)))
+        # About EDGES_PER_PARTITION edge ends per task, and a task for each core at least.
+        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(degrees / EDGES_PER_PARTITION))
     hub_degree = max(1.0, degrees / partitions, float(min_hub_edges))
     salted = nodes.where(F.col("deg") > hub_degree).limit(1).count() > 0
     keys = ["src_side", "src", "salt"] if salted else ["src_side", "src"]
@@ -107,8 +105,8 @@ def bipartite_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
             step.unpersist()
             ranks = new
             if totals["change"] < tolerance:
-                break
-        return ranks.select("side", "id", "score")
+                return ranks.select("side", "id", "score")
+        raise RuntimeError(f"scores still change by {tolerance} or more after {max_iterations} iterations")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous_partitions)
         edges.unpersist()

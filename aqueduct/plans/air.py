@@ -322,13 +322,24 @@ def run_conflicting_readings(spark: SparkSession, root: str) -> DataFrame:
     return conflicting_readings(load_readings(spark, root))
 
 
-def run_csv_to_store(spark: SparkSession, root: str) -> DataFrame:
-    """Load the incoming readings into the store; returns the store after the load."""
-    return load_into_store(load_readings(spark, root), load_store(spark, root)).store
+def run_csv_to_store(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Load the incoming readings into the store; returns the store after the load.
 
-
-def run_store_reports(spark: SparkSession, root: str) -> DataFrame:
-    return profile_and_report(load_store(spark, root)).reports
+    The profile of the input and the rejected rows are written as ``profile`` and ``rejected`` to
+    ``folder``, or to a new folder in the session's shared one.
+    """
+    loaded = load_into_store(load_readings(spark, root), load_store(spark, root))
+    folder = folder or job_folder(spark, "air_load")
+    write_parquet(loaded.profile, f"{folder}/profile")
+    write_parquet(loaded.rejected, f"{folder}/rejected")
+    return loaded.store
+
+
+def run_store_reports(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The store's grouped averages; its profile is written as ``profile`` to ``folder`` or a new one."""
+    made = profile_and_report(load_store(spark, root))
+    write_parquet(made.profile, f"{folder or job_folder(spark, 'air_reports')}/profile")
+    return made.reports
 
 
 # ---- reference SQL (DuckDB) over views named air_store and air_readings ----------------------

@@ -309,29 +309,39 @@ def normalize_database_table(spark: SparkSession, url: str, source_table: str,
 
 # ---- jobs over a folder of tables -----------------------------------------------------------
 
-def run_normalized_books(spark: SparkSession, root: str) -> DataFrame:
-    return normalized_books(load_books(spark, root))
+def _published(spark: SparkSession, table: DataFrame, name: str, folder: str | None) -> DataFrame:
+    """``table`` written as ``name`` in ``folder``, replacing an earlier one, and read back.
+
+    Without a folder, the table goes to a new one in the session's shared folder.
+    """
+    path = f"{folder or job_folder(spark, 'book_tables')}/{name}"
+    write_parquet(table, path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def run_normalized_books(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _published(spark, normalized_books(load_books(spark, root)), "normalized_books", folder)
 
 
-def run_normalized_authors(spark: SparkSession, root: str) -> DataFrame:
-    return normalized_authors(load_books(spark, root))
+def run_normalized_authors(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _published(spark, normalized_authors(load_books(spark, root)), "normalized_authors", folder)
 
 
-def run_normalized_sales(spark: SparkSession, root: str) -> DataFrame:
-    return normalized_sales(load_books(spark, root))
+def run_normalized_sales(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _published(spark, normalized_sales(load_books(spark, root)), "normalized_sales", folder)
 
 
-def run_sales_by_title(spark: SparkSession, root: str) -> DataFrame:
-    return sales_by_title(load_books(spark, root))
+def run_sales_by_title(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _published(spark, sales_by_title(load_books(spark, root)), "sales_by_title", folder)
 
 
-def run_sales_by_author(spark: SparkSession, root: str) -> DataFrame:
+def run_sales_by_author(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Totals per author_name over the raw rows, repeats included."""
-    return sales_by_author_name(load_books(spark, root))
+    return _published(spark, sales_by_author_name(load_books(spark, root)), "sales_by_author", folder)
 
 
-def run_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return sales_by_month(load_books(spark, root))
+def run_sales_by_month(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _published(spark, sales_by_month(load_books(spark, root)), "sales_by_month", folder)
 
 
 def run_top_titles_by_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -212,7 +212,9 @@ def anomaly_scores(records: DataFrame, history_fraction: float = 0.8) -> DataFra
     absolute deviation.
 
     History is the readings before the ``history_fraction`` quantile of event time (one global
-    approximate quantile); both statistics come from mergeable quantile sketches.
+    approximate quantile); both statistics come from mergeable quantile sketches. A reading whose
+    host has no history of the metric is held against the metric's readings of all hosts, with half
+    their quartile range as deviation, and has a history_n of 0.
     """
     timed = (records.withColumn("event_time", iso_utc_time("timestamp"))
              .where(F.col("host").isNotNull() & F.col("metricName").isNotNull()
@@ -228,7 +230,14 @@ def anomaly_scores(records: DataFrame, history_fraction: float = 0.8) -> DataFra
               .agg(F.percentile_approx(F.abs(F.col("value") - F.col("median")), 0.5)
                    .alias("mad")))
     model = medians.join(spread, ["host", "metricName"])
-    fresh = marked.where(F.col("_us") >= F.col("cut")).join(model, ["host", "metricName"])
+    # For a host without history, the range of its metric over all hosts: one row for each metric.
+    overall = timed.groupBy("metricName").agg(F.percentile_approx("value", 0.5).alias("all_median"),
+                                              F.percentile_approx("value", [0.25, 0.75]).alias("all_quartiles"))
+    fresh = (marked.where(F.col("_us") >= F.col("cut")).join(model, ["host", "metricName"], "left")
+             .join(overall, "metricName")
+             .withColumn("mad", F.coalesce("mad", (F.col("all_quartiles")[1] - F.col("all_quartiles")[0]) / 2))
+             .withColumn("median", F.coalesce("median", "all_median"))
+             .withColumn("history_n", F.coalesce("history_n", F.lit(0))))
     scale = F.greatest(F.col("mad") * 1.4826, F.lit(1e-9))
     score = F.abs(F.col("value") - F.col("median")) / scale
     return fresh.select("host", "metricName", "timestamp", "event_time", "value", "median", "mad",

@@ -30,30 +30,36 @@ WEATHER_FEATURES = ["wind_speed_u", "wind_speed_v", "dewpoint_temp", "temp", "ve
 # ---- PM10 from weather ----------------------------------------------------------------------
 
 def pm10_training_rows(store: DataFrame) -> DataFrame:
-    """Store rows usable for training: a non-negative pm10 and every feature present."""
-    ok = F.col("pm10").isNotNull() & (F.col("pm10") >= 0)
-    for c in WEATHER_FEATURES:
-        ok = ok & F.col(c).isNotNull()
-    return store.where(ok)
+    """Store rows usable for training: those with a non-negative pm10."""
+    return store.where(F.col("pm10") >= 0)
 
 
 def fit_pm10_model(training: DataFrame, reg_param: float = 0.01):
-    """A fitted pipeline: feature vector, then least-squares regression of pm10."""
-    assembler = VectorAssembler(inputCols=WEATHER_FEATURES, outputCol="features",
-                                handleInvalid="skip")
-    regression = LinearRegression(featuresCol="features", labelCol="pm10",
-                                  predictionCol="pm10_predicted", regParam=reg_param,
-                                  elasticNetParam=0.0)
-    return Pipeline(stages=[assembler, regression]).fit(training)
+    """A fitted pipeline: features with their mean where missing, then least-squares regression.
+
+    A feature that no training row has is left out. None if no row can train a model.
+    """
+    present = training.agg(F.count("*").alias("rows"), *[F.count(c).alias(c) for c in WEATHER_FEATURES]).first()
+    features = [c for c in WEATHER_FEATURES if present[c]]
+    if not features:
+        return None
+    filled = [f"{c}_filled" for c in features]
+    return Pipeline(stages=[
+        Imputer(inputCols=features, outputCols=filled, strategy="mean"),
+        VectorAssembler(inputCols=filled, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="pm10", predictionCol="pm10_predicted",
+                         regParam=reg_param, elasticNetParam=0.0),
+    ]).fit(training)
 
 
 def pm10_from_weather(store: DataFrame) -> DataFrame:
-    """Predicted pm10 for every store row without a pm10 value but with all features,
-    including stations that never report pm10."""
+    """Predicted pm10 for every store row without a pm10 value, including stations that never
+    report pm10. The prediction is null if the store has no row to learn from."""
     model = fit_pm10_model(pm10_training_rows(store))
     missing = store.where(F.col("pm10").isNull())
-    return (model.transform(missing)
-            .select("station_name", "date", F.col("pm10_predicted").alias("pm10_predicted")))
+    if model is None:
+        return missing.select("station_name", "date", F.lit(None).cast("double").alias("pm10_predicted"))
+    return model.transform(missing).select("station_name", "date", "pm10_predicted")
 
 
 # ---- station clusters -----------------------------------------------------------------------

@@ -43,13 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder already set on the
-    context). When neither is set, creates a private local folder and registers it on the
+    context). When neither is set, a cluster raises an error, and a local master creates a private local folder and registers it on the
     context, so that ``DataFrame.checkpoint`` and streaming checkpoints work in single-machine
     runs.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="aqueduct-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)

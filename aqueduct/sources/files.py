@@ -16,11 +16,13 @@ _TEXT_READ = {"nullValue": NULL_MARKER, "emptyValue": "", "ignoreLeadingWhiteSpa
 
 
 def _reader(spark: SparkSession, multi_line: bool):
-    # multiLine lets quoted fields span lines, at the price of one task per file.
-    return spark.read.options(**_TEXT_READ).option("multiLine", str(multi_line).lower())
+    # multiLine lets quoted fields span lines, at the price of one task per file. Turn it off for large
+    # files known to hold no line breaks in fields. The line separator keeps CR and CR LF in fields.
+    reader = spark.read.options(**_TEXT_READ).option("multiLine", str(multi_line).lower())
+    return reader.option("lineSep", "\n") if multi_line else reader
 
 
-def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A CSV file or folder with a header row; column types are inferred in an extra pass.
 
     Prefer :func:`read_csv_with_header` when the schema is known: inference reads the data twice.
@@ -30,14 +32,14 @@ def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False)
 
 
 def read_csv_with_header(spark: SparkSession, path: str, schema: StructType,
-                         multi_line: bool = False) -> DataFrame:
+                         multi_line: bool = True) -> DataFrame:
     """A CSV with a header row, binding ``schema`` by position and ignoring the header names."""
     return (_reader(spark, multi_line).option("header", "true")
             .option("enforceSchema", "true").schema(schema).csv(path))
 
 
 def read_csv_headerless(spark: SparkSession, path: str, schema: StructType,
-                        multi_line: bool = False) -> DataFrame:
+                        multi_line: bool = True) -> DataFrame:
     """A headerless CSV file or folder; a field that does not parse as its type becomes null."""
     return (_reader(spark, multi_line).option("header", "false")
             .option("mode", "PERMISSIVE").schema(schema).csv(path))

@@ -23,10 +23,7 @@ def test_pm10_predictions_cover_rows_without_pm10(spark):
     root = data_path("odd")
     store = spark.read.parquet(f"{root}/air_store.parquet")
     got = models.run_pm10_from_weather(spark, root)
-    features_present = F.lit(True)
-    for c in models.WEATHER_FEATURES:
-        features_present = features_present & F.col(c).isNotNull()
-    assert got.count() == store.where(F.col("pm10").isNull() & features_present).count()
+    assert got.count() == store.where(F.col("pm10").isNull()).count()
     assert got.where(F.col("pm10_predicted").isNull()).count() == 0
 
 
@@ -116,7 +113,8 @@ def test_anomaly_scores_only_score_later_readings(spark):
     scored = metrics.run_anomaly_scores(spark, root)
     rows = scored.collect()
     assert rows and all(r.anomalous == (r.anomaly_score > 3.5) for r in rows)
-    assert all(r.history_n > 0 and r.mad >= 0 for r in rows)
+    assert all(r.history_n >= 0 and r.mad >= 0 for r in rows)
+    assert any(r.history_n == 0 for r in rows)  # a host's first reading of a metric is scored too
     first_scored = min(r.event_time for r in rows)
     history_times = (spark.read.parquet(f"{root}/metric_records.parquet")
                      .select(metrics.iso_utc_time("timestamp").alias("t")).where("t is not null"))
