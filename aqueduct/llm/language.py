@@ -149,7 +149,7 @@ def language(text: Column, model: Model) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def tell(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for part in slices(texts, 1_000_000):
+        for part in slices(texts, 500_000):
             if model.languages:
                 chance, told = score_texts([(t or b"").decode() for t in part], model)
                 best = chance.argmax(axis=1)

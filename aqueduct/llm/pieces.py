@@ -27,7 +27,7 @@ LONG_PART = 100
 #: One text in so many is compared with the library's encoding, and at least one in each slice.
 CHECK_EVERY = 24
 #: Texts are worked on in slices of about so many characters.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 250_000
 NONE = np.int64(1) << 30
 RESULT = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 

@@ -99,7 +99,7 @@ BLOCKS = pa.list_(pa.struct([("start", pa.int32()), ("n", pa.int32()), ("low", p
 def blocks(text: Column) -> Column:
     @F.arrow_udf("array<struct<start:int,n:int,low:long,name:long,inner:boolean>>")
     def find(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(blocks_of(part), BLOCKS) for part in slices(texts, 1_000_000)]
+        parts = [pa.array(blocks_of(part), BLOCKS) for part in slices(texts, 500_000)]
         return pa.concat_arrays(parts) if parts else pa.array([], BLOCKS)
 
     return find(text)
