@@ -193,11 +193,12 @@ def links_across_groups(sets: DataFrame, known: DataFrame) -> DataFrame:
     """
     grouped = sets.join(known.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     grouped = _split(grouped, "component").select("class", "tokens", "component", "part")
-    cells = grouped.select("class", "component", "part", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
-    spread = cells.select("token", "component").distinct().groupBy("token").agg(F.count("*").alias("components")).where("components > 1")
+    spread = grouped.select("component", F.explode("tokens").alias("token")).distinct()
+    spread = spread.groupBy("token").agg(F.count("*").alias("components")).where("components > 1")
     # A class's tokens that only its own component has come first in the order and lead nowhere.
-    cells = cells.join(spread, "token")
-    listed = cells.groupBy("class", "component", "part", "n").agg(F.sort_array(F.collect_list(F.struct("components", "token"))).alias("shared"))
+    listed = grouped.select("class", F.explode("tokens").alias("token")).join(spread, "token").groupBy("class").agg(
+        F.sort_array(F.collect_list(F.struct("components", "token"))).alias("shared"))
+    listed = listed.join(grouped.select("class", "component", "part", F.size("tokens").alias("n")), "class")
     short = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - (F.col("n") - F.size("shared"))
     looked = listed.where(short > 0).select("class", "component", "part", F.explode(F.slice("shared", F.lit(1), short.cast("int"))).alias("cell"))
     looked = looked.select("class", "component", "part", F.col("cell.token").alias("token"))
@@ -242,6 +243,7 @@ def _joined(sketches: DataFrame, classes: DataFrame, sets: DataFrame, folder: st
     sets = sets.join(own_tokens(sets, "tokens"), "class", "left").where(
         F.size("tokens") - F.coalesce("own", F.lit(0)) >= F.ceil(F.size("tokens") * PERCENT / 100)).select("class", "tokens")
     sets = stored(sets, f"{folder}/open")
+    discard(sketches.sparkSession, f"{folder}/sets")
     near = stored(links_in_groups(sets), f"{folder}/near")
     links = stored(near.union(links_across_groups(sets, stored(connected_components(near), f"{folder}/groups"))), f"{folder}/links")
     found = connected_components(links).withColumnRenamed("node", "class")
