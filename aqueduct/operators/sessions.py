@@ -46,15 +46,18 @@ def merge_bucket_summaries(buckets: DataFrame, items: DataFrame) -> tuple[DataFr
     return merge_buckets(buckets), items.select("_u", "_b", "_i").distinct()
 
 
+def numbered_buckets(buckets: DataFrame, gap_seconds: int) -> DataFrame:
+    """The summaries with _s, the number of the user's session that each bucket is part of."""
+    order = Window.partitionBy("_u").orderBy("_b")
+    starts = F.coalesce(F.col("_lo") - F.lag("_hi").over(order) > gap_seconds * 1_000_000, F.lit(True))
+    return (buckets.withColumn("_new", starts.cast("int"))
+            .withColumn("_s", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+
+
 def sessions_from_buckets(buckets: DataFrame, items: DataFrame, user: str,
                           gap_seconds: int) -> DataFrame:
     """Sessions from per-(user, bucket) summaries; the only window runs over bucket rows."""
-    gap = gap_seconds * 1_000_000
-    order = Window.partitionBy("_u").orderBy("_b")
-    starts = F.coalesce(F.col("_lo") - F.lag("_hi").over(order) > gap, F.lit(True))
-    numbered = (buckets.withColumn("_new", starts.cast("int"))
-                .withColumn("_s", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding,
-                                                                       0))))
+    numbered = numbered_buckets(buckets, gap_seconds)
     sessions = numbered.groupBy("_u", "_s").agg(F.min("_lo").alias("_start"),
                                                 F.max("_hi").alias("_end"),
                                                 F.sum("_n").alias("events"))

@@ -23,6 +23,7 @@ from aqueduct.operators.quantiles import grouped_quantiles
 from aqueduct.schemas import METRIC_BOUNDS, METRIC_FIELDS, METRIC_RECORD, TOPIC_RECORD
 from aqueduct.session import job_folder
 from aqueduct.sinks.files import read_split, write_csv, write_split
+from aqueduct.sinks.keyed import write_latest_by_key
 from aqueduct.sinks.topics import write_topic_table
 from aqueduct.sources.files import read_csv_headerless
 
@@ -280,6 +281,62 @@ def file_average(records: DataFrame, path: str) -> DataFrame:
                                "metricName string, avg_value double")
 
 
+def single_metric_average(spark: SparkSession, landed: str, path: str,
+                          metric: str = "cpu_usage_percentage") -> DataFrame:
+    """Mean value of one metric, written and read back like :func:`file_average`; no row when it
+    has no readings.
+
+    ``landed`` holds one folder per metric name, and only that of ``metric`` is read. An empty name
+    shares the folder of null names, so the files' own name is compared too.
+    """
+    readings = read_csv_headerless(spark, landed, "metricName string, value double, timestamp string, "
+                                                  "host string, region string, metric string")
+    named = F.col("metric") == metric if metric else F.col("metric").isNull()
+    return file_average(readings.where(named & (F.col("metricName") == metric)), path)
+
+
+def host_silences(records: DataFrame, limit_hours: int = 24) -> DataFrame:
+    """Times between two successive readings of a host that lie more than ``limit_hours`` apart,
+    and the last reading of each host that has been silent for longer than that, measured from the
+    latest reading of all; ``silent_until`` is null there.
+
+    Two readings in one interval of the limit's length can't be that far apart, so only the first
+    and last time of each interval are put in order.
+    """
+    limit = limit_hours * 3_600_000_000
+    times = (records.where(F.col("host").isNotNull())
+             .select("host", F.unix_micros(iso_utc_time("timestamp")).alias("_t"))
+             .where(F.col("_t").isNotNull()))
+    newest = times.agg(F.max("_t")).first()[0]
+    spans = (times.groupBy("host", F.floor(F.col("_t") / limit).alias("_b"))
+             .agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi")))
+    following = F.lead("_lo").over(Window.partitionBy("host").orderBy("_b"))
+    silent = (spans.withColumn("_next", following)
+              .where(F.coalesce("_next", F.lit(newest).cast("long")) - F.col("_hi") > limit))
+    return silent.select("host", F.timestamp_micros("_hi").alias("silent_from"),
+                         F.timestamp_micros("_next").alias("silent_until"))
+
+
+def topic_offset_gaps(topics: DataFrame) -> DataFrame:
+    """Per topic and partition, the first and last offset, the records, the offsets between them
+    that no record has, and the unbroken runs of such offsets.
+
+    Each record marks its own offset and the next one. An offset with a record that no record
+    before it marked starts a run, so runs are counted without ordering a partition in one task.
+    """
+    marks = topics.select("topic", "partition", F.explode(F.array(
+        F.struct(F.col("offset").alias("at"), F.lit(1).alias("here")),
+        F.struct((F.col("offset") + 1).alias("at"), F.lit(0).alias("here")))).alias("mark"))
+    offsets = (marks.select("topic", "partition", "mark.*").groupBy("topic", "partition", "at")
+               .agg(F.sum("here").alias("records"), F.min("here").alias("starts"))
+               .where(F.col("records") > 0))
+    return offsets.groupBy("topic", "partition").agg(
+        F.min("at").alias("first_offset"), F.max("at").alias("last_offset"),
+        F.sum("records").alias("records"),
+        (F.max("at") - F.min("at") + 1 - F.count(F.lit(1))).alias("missing"),
+        (F.sum("starts") - 1).alias("gaps"))
+
+
 def read_landed_records(spark: SparkSession, path: str) -> DataFrame:
     """Landed headerless metric CSV files, bound to the five declared columns."""
     return read_csv_headerless(spark, path, METRIC_RECORD)
@@ -356,6 +413,21 @@ def run_file_average(spark: SparkSession, root: str) -> DataFrame:
     return file_average(load_records(spark, root), path)
 
 
+def run_single_metric_average(spark: SparkSession, root: str) -> DataFrame:
+    """Land all readings in one folder per metric, then average CPU usage from its folder."""
+    folder = job_folder(spark, "single_metric_average")
+    write_latest_by_key(load_records(spark, root), "metricName", f"{folder}/landed", one_file_per_key=False)
+    return single_metric_average(spark, f"{folder}/landed", f"{folder}/average")
+
+
+def run_host_silences(spark: SparkSession, root: str) -> DataFrame:
+    return host_silences(load_records(spark, root))
+
+
+def run_topic_offset_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return topic_offset_gaps(load_json_topic(spark, root).union(load_proto_topic(spark, root)))
+
+
 def run_publish_json(spark: SparkSession, root: str) -> DataFrame:
     """Publish landed readings to a new stand-in topic; returns the messages' text."""
     folder = f"{job_folder(spark, 'metric_publish')}/topic"
@@ -423,6 +495,24 @@ select t.host, t.metricName, t.timestamp, t.value, s.mean, s.sd as stddev,
 from t join s using (host, metricName)
 where s.sd > 0 and abs(t.value - s.mean) > 3 * s.sd"""
 FILE_AVERAGE_SQL = "select metricName, avg(value) as avg_value from metric_records group by 1"
+SINGLE_METRIC_AVERAGE_SQL = """
+select metricName, avg(value) as avg_value from metric_records
+where metricName = 'cpu_usage_percentage' group by 1"""
+HOST_SILENCES_SQL = f"""
+with t as (select host, {ISO_TIME_SQL} as et from metric_records where host is not null),
+n as (select host, et, lead(et) over (partition by host order by et) as next,
+             max(et) over () as newest from t where et is not null)
+select host, et as silent_from, next as silent_until from n
+where coalesce(next, newest) - et > interval 24 hours"""
+TOPIC_OFFSET_GAPS_SQL = """
+with r as (select topic, "partition", "offset" from metric_json_topic
+           union all select topic, "partition", "offset" from metric_proto_topic),
+n as (select *, "offset" - lag("offset") over (partition by topic, "partition" order by "offset") - 1
+             as lost from r)
+select topic, "partition", min("offset") as first_offset, max("offset") as last_offset,
+       count(*) as records, coalesce(sum(greatest(lost, 0)), 0) as missing,
+       count(*) filter (where lost > 0) as gaps
+from n group by 1, 2"""
 ERROR_RATE_BURSTS_SQL = f"""
 with m as (
   select host, floor(epoch(et) / 60) as m, avg(value) as rate

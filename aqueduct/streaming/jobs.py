@@ -2,9 +2,10 @@
 
 Topic tables are read with Kafka's source columns as file streams (each Parquet file is new
 data); with a Kafka connector on the classpath, :func:`aqueduct.sources.topics.read_topic` and
-:func:`aqueduct.streaming.transcode.kafka_topic_writer` take their place. Each job gets its own
-folders (outputs, rejects, checkpoints) under the shared checkpoint folder; rerunning a stopped
-job on the same checkpoint resumes where it stopped.
+:func:`aqueduct.streaming.transcode.kafka_topic_writer` take their place. Each job keeps its outputs,
+rejects and checkpoints in ``folder``. A later run on the same folder resumes where the earlier one
+stopped and returns the result over all input so far; without a folder, a job starts anew in one of
+its own under the shared checkpoint folder. Input is taken in micro-batches of FILES_PER_BATCH files.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from aqueduct.streaming.transcode import (json_to_protobuf, protobuf_to_history,
                                           protobuf_to_latest, topic_folder_writer)
 
 PROTO_TOPIC = "metrics-protobuf"
+#: Bounds what a micro-batch holds when a backlog is read; all input is still processed.
+FILES_PER_BATCH = 64
 
 
 @dataclass
@@ -65,7 +68,7 @@ def read_metric_folders(spark: SparkSession, root: str) -> DataFrame:
 # ---- transcoding ----------------------------------------------------------------------------
 
 def transcode_json_topic(spark: SparkSession, source: str, folders: Folders,
-                         max_files_per_trigger: int | None = None) -> str:
+                         max_files_per_trigger: int = FILES_PER_BATCH) -> str:
     """Run the JSON-to-protobuf stage over a stand-in topic; returns the output topic folder."""
     stream = stream_topic_table(spark, source, max_files_per_trigger)
     writer = json_to_protobuf(stream, topic_folder_writer(folders.output, PROTO_TOPIC),
@@ -75,7 +78,7 @@ def transcode_json_topic(spark: SparkSession, source: str, folders: Folders,
 
 
 def land_protobuf_topic(spark: SparkSession, source: str, folders: Folders, latest: bool = False,
-                        max_files_per_trigger: int | None = None) -> str:
+                        max_files_per_trigger: int = FILES_PER_BATCH) -> str:
     """Run the protobuf-to-files stage; returns the root of the per-metric folders."""
     stream = stream_topic_table(spark, source, max_files_per_trigger)
     build = protobuf_to_latest if latest else protobuf_to_history
@@ -84,29 +87,29 @@ def land_protobuf_topic(spark: SparkSession, source: str, folders: Folders, late
     return folders.output
 
 
-def run_json_to_protobuf(spark: SparkSession, root: str) -> DataFrame:
-    folders = Folders(job_folder(spark, "metrics_json_to_protobuf"))
+def run_json_to_protobuf(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folders = Folders(folder or job_folder(spark, "metrics_json_to_protobuf"))
     out = transcode_json_topic(spark, tables.table_path(root, tables.METRIC_JSON_TOPIC), folders)
     return read_topic_text(spark, out)
 
 
-def run_protobuf_to_history(spark: SparkSession, root: str) -> DataFrame:
-    folders = Folders(job_folder(spark, "metrics_protobuf_history"))
+def run_protobuf_to_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folders = Folders(folder or job_folder(spark, "metrics_protobuf_history"))
     out = land_protobuf_topic(spark, tables.table_path(root, tables.METRIC_PROTO_TOPIC), folders)
     return read_metric_folders(spark, out)
 
 
-def run_protobuf_to_latest(spark: SparkSession, root: str) -> DataFrame:
-    folders = Folders(job_folder(spark, "metrics_protobuf_latest"))
+def run_protobuf_to_latest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folders = Folders(folder or job_folder(spark, "metrics_protobuf_latest"))
     out = land_protobuf_topic(spark, tables.table_path(root, tables.METRIC_PROTO_TOPIC), folders,
                               latest=True)
     return read_metric_folders(spark, out)
 
 
-def run_end_to_end_average(spark: SparkSession, root: str) -> DataFrame:
+def run_end_to_end_average(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """JSON topic to protobuf topic to per-metric history folders to the average per metric,
     written as a headerless CSV folder."""
-    base = job_folder(spark, "metrics_end_to_end")
+    base = folder or job_folder(spark, "metrics_end_to_end")
     stage1, stage2 = Folders(f"{base}/transcode"), Folders(f"{base}/land")
     topic = transcode_json_topic(spark, tables.table_path(root, tables.METRIC_JSON_TOPIC), stage1)
     if not path_exists(spark, topic):
@@ -117,52 +120,53 @@ def run_end_to_end_average(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- windowed aggregates --------------------------------------------------------------------
 
-def _run_partials(spark: SparkSession, stream: DataFrame, partials, name: str) -> str:
-    folders = Folders(job_folder(spark, name))
+def _run_partials(spark: SparkSession, stream: DataFrame, partials, name: str,
+                  folder: str | None) -> str:
+    folders = Folders(folder or job_folder(spark, name))
     run_to_completion(agg.partials_stream(stream, partials, folders.output), folders.checkpoint())
     return folders.output
 
 
 def _json_stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_topic_table(spark, tables.table_path(root, tables.METRIC_JSON_TOPIC))
+    return stream_topic_table(spark, tables.table_path(root, tables.METRIC_JSON_TOPIC), FILES_PER_BATCH)
 
 
 def _log_stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_parquet(spark, tables.table_path(root, tables.USER_LOGS), USER_LOG)
+    return stream_parquet(spark, tables.table_path(root, tables.USER_LOGS), USER_LOG, FILES_PER_BATCH)
 
 
-def run_minute_avg_stream(spark: SparkSession, root: str) -> DataFrame:
+def run_minute_avg_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Readings and mean value per metric and event-time minute, from the JSON topic stream."""
     out = _run_partials(spark, _json_stream(spark, root), agg.minute_avg_partials,
-                        "metrics_minute_avg")
+                        "metrics_minute_avg", folder)
     return agg.minute_avg_result(agg.read_partials(spark, out, agg.MINUTE_PARTIALS))
 
 
-def run_sliding_host_avg_stream(spark: SparkSession, root: str) -> DataFrame:
+def run_sliding_host_avg_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Readings and mean value per host and metric over five-minute windows sliding by one
     minute, from the JSON topic stream."""
     out = _run_partials(spark, _json_stream(spark, root), agg.sliding_host_avg_partials,
-                        "metrics_sliding_host_avg")
+                        "metrics_sliding_host_avg", folder)
     return agg.sliding_host_avg_result(agg.read_partials(spark, out, agg.SLIDING_PARTIALS))
 
 
-def run_distinct_hosts_approx_stream(spark: SparkSession, root: str) -> DataFrame:
+def run_distinct_hosts_approx_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Estimated distinct hosts per region and event-time hour, from the JSON topic stream."""
     out = _run_partials(spark, _json_stream(spark, root), agg.distinct_hosts_partials,
-                        "metrics_distinct_hosts")
+                        "metrics_distinct_hosts", folder)
     return agg.distinct_hosts_result(agg.read_partials(spark, out, agg.HOST_PARTIALS))
 
 
-def run_hourly_action_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+def run_hourly_action_counts_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Rows per normalized action and UTC hour, from the activity log read as a stream."""
     out = _run_partials(spark, _log_stream(spark, root), agg.hourly_action_partials,
-                        "logs_hourly_actions")
+                        "logs_hourly_actions", folder)
     return agg.hourly_action_result(agg.read_partials(spark, out, agg.HOURLY_PARTIALS))
 
 
-def run_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
+def run_sessions_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Sessions of 30 idle minutes per user, from the activity log read as a stream."""
-    folders = Folders(job_folder(spark, "logs_sessions_stream"))
+    folders = Folders(folder or job_folder(spark, "logs_sessions_stream"))
     run_to_completion(agg.sessions_stream(_log_stream(spark, root), folders.output),
                       folders.checkpoint())
     return agg.sessions_result(spark, folders.output)

@@ -11,6 +11,7 @@ USER_LOGS = "user_logs"
 METRIC_JSON_TOPIC = "metric_json_topic"
 METRIC_PROTO_TOPIC = "metric_proto_topic"
 METRIC_RECORDS = "metric_records"
+SHOP_LOGS = "shop_logs"
 
 
 def table_path(root: str, name: str) -> str:
