@@ -22,7 +22,7 @@ from aqueduct.operators.ranking import top_n
 from aqueduct.operators.sessions import sessionize
 from aqueduct.schemas import LOG_ACTIONS, USER_LOG
 from aqueduct.session import job_folder
-from aqueduct.sinks.files import write_split
+from aqueduct.sinks.files import read_split, write_split
 from aqueduct.sources.files import read_csv_with_header
 
 
@@ -186,10 +186,10 @@ def quarantine_bad_rows(logs: DataFrame, folder: str) -> Quarantine:
     """Write good and bad rows apart in one pass over the log, under ``folder``."""
     spark = logs.sparkSession
     status = F.when(F.col("reason").isNull(), "good").otherwise("bad")
-    write_split(classify_rows(logs).withColumn("status", status), folder)
-    written = spark.read.parquet(folder)
-    return Quarantine(good=written.where("status = 'good'").drop("status", "reason"),
-                      bad=written.where("status = 'bad'").drop("status"))
+    rows = classify_rows(logs).withColumn("status", status)
+    write_split(rows, folder)
+    return Quarantine(good=read_split(spark, folder, "good", rows.schema).drop("reason"),
+                      bad=read_split(spark, folder, "bad", rows.schema))
 
 
 # ---- jobs over a folder of tables -----------------------------------------------------------

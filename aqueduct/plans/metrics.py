@@ -90,9 +90,10 @@ def split_messages(classified: DataFrame, folder: str) -> Split:
     and payload."""
     spark = classified.sparkSession
     status = F.when(F.col("accepted"), "accepted").otherwise("rejected")
-    write_split(classified.withColumn("status", status).drop("accepted"), folder)
-    return Split(accepted=read_split(spark, folder, "accepted").select(*_READING_OUT),
-                 rejected=read_split(spark, folder, "rejected").select(
+    rows = classified.withColumn("status", status).drop("accepted")
+    write_split(rows, folder)
+    return Split(accepted=read_split(spark, folder, "accepted", rows.schema).select(*_READING_OUT),
+                 rejected=read_split(spark, folder, "rejected", rows.schema).select(
                      "partition", "offset", "payload"))
 
 
@@ -148,9 +149,10 @@ def invalid_readings(records: DataFrame, folder: str) -> Split:
     spark = records.sparkSession
     classified = records.withColumn("reason", invalid_reason())
     status = F.when(F.col("reason").isNull(), "valid").otherwise("invalid")
-    write_split(classified.withColumn("status", status), folder)
-    return Split(accepted=read_split(spark, folder, "valid").drop("reason"),
-                 rejected=read_split(spark, folder, "invalid"))
+    rows = classified.withColumn("status", status)
+    write_split(rows, folder)
+    return Split(accepted=read_split(spark, folder, "valid", rows.schema).drop("reason"),
+                 rejected=read_split(spark, folder, "invalid", rows.schema))
 
 
 def latest_per_host(records: DataFrame) -> DataFrame:
@@ -367,8 +369,9 @@ def run_encode_protobuf_records(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "metric_encode")
     encoded = encode_records(load_records(spark, root))
     status = F.when(F.col("accepted"), "accepted").otherwise("rejected")
-    write_split(encoded.withColumn("status", status).drop("accepted"), folder)
-    return read_split(spark, folder, "accepted").select("value")
+    rows = encoded.withColumn("status", status).drop("accepted")
+    write_split(rows, folder)
+    return read_split(spark, folder, "accepted", rows.schema).select("value")
 
 
 def run_host_region_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Write options that keep text whole: no trimming of spaces; '' is written quoted, null as an
 # empty field, so the readers in aqueduct.sources.files tell them apart again.
@@ -42,6 +43,10 @@ def write_split(df: DataFrame, path: str, status: str = "status") -> None:
     df.write.mode("overwrite").partitionBy(status).parquet(path)
 
 
-def read_split(spark: SparkSession, path: str, value: str, status: str = "status") -> DataFrame:
-    """The rows written by :func:`write_split` with one status; the status column is dropped."""
-    return (spark.read.parquet(path).where(f"`{status}` = '{value}'").drop(status))
+def read_split(spark: SparkSession, path: str, value: str, schema: StructType,
+               status: str = "status") -> DataFrame:
+    """The rows written by :func:`write_split` with one status; the status column is dropped.
+
+    ``schema`` is that of the rows written: a folder without rows has no file to infer it from.
+    """
+    return (spark.read.schema(schema).parquet(path).where(f"`{status}` = '{value}'").drop(status))

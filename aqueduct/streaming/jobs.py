@@ -22,7 +22,7 @@ from aqueduct.plans.metrics import (ACCEPTED_JSON_SQL, ISO_TIME_SQL, JSON_FIELDS
 from aqueduct.schemas import METRIC_FIELDS, USER_LOG
 from aqueduct.session import job_folder
 from aqueduct.sources.files import stream_parquet
-from aqueduct.sources.topics import stream_topic_table
+from aqueduct.sources.topics import read_topic_table, stream_topic_table
 from aqueduct.streaming import aggregates as agg
 from aqueduct.streaming.runner import path_exists, run_to_completion
 from aqueduct.streaming.transcode import (json_to_protobuf, protobuf_to_history,
@@ -54,7 +54,7 @@ def read_topic_text(spark: SparkSession, path: str) -> DataFrame:
     """Messages of a stand-in topic folder as text."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], "value string")
-    return spark.read.parquet(path).select(F.col("value").cast("string").alias("value"))
+    return read_topic_table(spark, path).select(F.col("value").cast("string").alias("value"))
 
 
 def read_metric_folders(spark: SparkSession, root: str) -> DataFrame:

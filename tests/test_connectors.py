@@ -41,8 +41,8 @@ def test_split_write_keeps_each_row_once(spark, scratch):
     df = spark.range(10).selectExpr("id", "if(id % 3 = 0, 'bad', 'good') as status")
     path = os.path.join(scratch, "split")
     write_split(df, path)
-    good = sorted(r.id for r in read_split(spark, path, "good").collect())
-    bad = sorted(r.id for r in read_split(spark, path, "bad").collect())
+    good = sorted(r.id for r in read_split(spark, path, "good", df.schema).collect())
+    bad = sorted(r.id for r in read_split(spark, path, "bad", df.schema).collect())
     assert bad == [0, 3, 6, 9] and good == [1, 2, 4, 5, 7, 8]
 
 
