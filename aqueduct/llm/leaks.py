@@ -1,8 +1,9 @@
 """Find passages of a benchmark in training texts, edited copies included.
 
-Runs of three words of the test items are seeds. Seeds that are rare in the corpus lead from a text to
-the items that it may hold, and where. There, a Smith-Waterman alignment of the item's words with the
-text's gives the score: matching words count for, changed, missing and added ones against a copy.
+Runs of three words of the test items are seeds. Each seed leads from a text to the items that it may
+hold, and where. Places around which too few of an item's words stand for the score asked for are left
+out. At the others, a Smith-Waterman alignment of the item's words with the text's gives the score:
+matching words count for, changed, missing and added ones against a copy.
 
 Items are taken in blocks of bounded size. Each block is sent to the tasks that read the texts, so no
 text is shuffled however many items there are.
@@ -23,10 +24,8 @@ from aqueduct.llm.batches import plain_words
 SEED = 3
 #: Text of the items that are sent out together.
 BLOCK_BYTES = 4_000_000
-#: A seed is rare if at most this share of the texts holds it; the rarer half of an item's seeds always is.
-RARE = 0.001
-#: Share of an item's rare seeds that must lie together in a text before the two are aligned.
-MIN_SEEDS = 0.1
+#: Words of a text whose seeds are looked up together.
+STRETCH = 1000
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
 
@@ -38,6 +37,8 @@ class Items:
         names: dict[bytes, int] = {}
         self.coded = [np.array([names.setdefault(w, len(names)) for w in words], np.int64) for words in self.words]
         self.names = names
+        self.length = np.array([len(words) for words in self.words], np.int64)
+        self.all_words = np.concatenate([np.zeros(0, np.int64), *self.coded])
         runs = [(b" ".join(words[k:k + SEED]), i, k) for i, words in enumerate(self.words)
                 for k in range(max(1, len(words) - SEED + 1)) if words]
         self.seeds = sorted({run for run, _, _ in runs})
@@ -98,30 +99,58 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def passages(coded: np.ndarray, items: Items, rare: np.ndarray, needed: np.ndarray, least: float) -> Iterator[tuple[int, float, int]]:
+def spread(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` numbers from each ``begin`` on."""
+    return np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def passages(coded: np.ndarray, items: Items, least: float) -> Iterator[tuple[int, float, int]]:
     """Item, score and end word of the best copy of each item that a text holds."""
     at, seed = items.hits(coded)
-    at, seed = at[rare[seed]], seed[rare[seed]]
     if not len(at):
         return
-    count = items.first[seed + 1] - items.first[seed]
-    place = np.repeat(items.first[seed] - np.cumsum(count) + count, count) + np.arange(count.sum())
-    item, start = items.item_of[place], np.repeat(at, count) - items.offset_of[place]
-    order = np.lexsort((start, item))
-    item, start = item[order], start[order]
-    # Seeds of an item belong together if they put its start at places less than half its length apart.
-    size = np.array([len(items.words[i]) for i in item])
-    new = np.concatenate([[True], (item[1:] != item[:-1]) | (start[1:] - start[:-1] > size[1:] // 2 + 1)])
-    first = np.flatnonzero(new)
-    seeds = np.diff(first, append=len(item))
+    order = np.argsort(at, kind="stable")
+    at, seed = at[order], seed[order]
+    begin = np.cumsum(items.length) - items.length
+    slack = (items.length * (1 - least) / -GAP).astype(int)  # a copy with more gaps scores too low
+    reach = int((items.length + slack).max())
+    near = np.zeros(len(items.names) + 1, bool)  # the last is for words that no item has
     best: dict[int, tuple[float, int]] = {}
-    for k in np.flatnonzero(seeds >= needed[item[first]]):
-        i, a, z = int(item[first[k]]), int(start[first[k]]), int(start[first[k] + seeds[k] - 1])
-        length = len(items.words[i])
-        low = max(0, a - length // 2)
-        score, end = align(items.coded[i], coded[low:z + length + length // 2])
-        if score >= least * length and score / length > best.get(i, (0, 0))[0]:
-            best[i] = score / length, low + end
+    edges = np.searchsorted(at, np.arange(0, len(coded) + STRETCH, STRETCH))
+    for x, y in zip(edges[:-1], edges[1:]):
+        if x == y:
+            continue
+        count = items.first[seed[x:y] + 1] - items.first[seed[x:y]]
+        place = spread(items.first[seed[x:y]], count)
+        item, start = items.item_of[place], np.repeat(at[x:y], count) - items.offset_of[place]
+        # A score can't exceed the number of the item's words that stand near.
+        words = coded[max(0, at[x] - reach):at[y - 1] + reach]
+        near[words] = True
+        some = np.unique(item)
+        size = items.length[some]
+        held = np.add.reduceat(near[items.all_words[spread(begin[some], size)]], np.cumsum(size) - size, dtype=int)
+        near[words] = False
+        kept = np.isin(item, some[held >= least * size])
+        item, start = item[kept], start[kept]
+        order = np.lexsort((start, item))
+        item, start = item[order], start[order]
+        # Seeds of an item are aligned at once if they put its start at places less than half its length apart.
+        new = np.ones(len(item), bool)
+        new[1:] = (item[1:] != item[:-1]) | (start[1:] - start[:-1] > items.length[item[1:]] // 2 + 1)
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(item)) - 1
+        for i, a, z in zip(item[first].tolist(), start[first].tolist(), start[last[:len(first)]].tolist()):
+            length = len(items.words[i])
+            low = max(0, a - int(slack[i]))
+            words = coded[low:z + length + int(slack[i])]
+            near[words] = True
+            held = np.count_nonzero(near[items.coded[i]])
+            near[words] = False
+            if held < least * length:
+                continue
+            score, end = align(items.coded[i], words)
+            if score >= least * length and score / length > best.get(i, (0, 0))[0]:
+                best[i] = score / length, low + end
     for i, (score, end) in sorted(best.items()):
         yield i, score, end
 
@@ -131,30 +160,12 @@ def _coded(text: str | None, items: Items) -> np.ndarray:
     return np.array([get(word, -1) for word in plain_words(text)], np.int64)
 
 
-def _block_leaks(docs: DataFrame, text: Column, ids: list, texts: tuple[str, ...], id_type: str, least: float) -> Column:
+def _block_leaks(text: Column, ids: list, texts: tuple[str, ...], id_type: str, least: float) -> Column:
     """An array of item, score and end word for each text, for the items of one block."""
-    @F.arrow_udf("array<int>")
-    def held(values: pa.Array) -> pa.Array:
-        items = _items(texts)
-        return pa.array([np.unique(items.hits(_coded(v.as_py(), items))[1]).tolist() for v in values], pa.list_(pa.int32()))
-
-    # One row for each seed of the block at most.
-    found = docs.select(F.explode(held(text)).alias("seed")).groupBy("seed").count().toPandas()
-    items = Items(texts)
-    frequency = np.zeros(len(items.seeds))
-    frequency[found["seed"].to_numpy(int)] = found["count"]
-    rare = frequency <= RARE * max(docs.count(), 1)
-    needed = np.ones(len(texts), int)
-    for i in range(len(texts)):
-        own = np.unique(items.seed_of[items.item_of == i])
-        rare[own[np.argsort(frequency[own], kind="stable")[:-(-len(own) // 2)]]] = True
-    for i in range(len(texts)):
-        needed[i] = max(1, int(MIN_SEEDS * rare[items.seed_of[items.item_of == i]].sum()))
-
     @F.arrow_udf("array<struct<item:int,score:double,end:int>>")
     def search(values: pa.Array) -> pa.Array:
         items = _items(texts)
-        found = [[{"item": i, "score": score, "end": end} for i, score, end in passages(_coded(v.as_py(), items), items, rare, needed, least)]
+        found = [[{"item": i, "score": score, "end": end} for i, score, end in passages(_coded(v.as_py(), items), items, least)]
                  for v in values]
         return pa.array(found, pa.list_(pa.struct([("item", pa.int32()), ("score", pa.float64()), ("end", pa.int32())])))
 
@@ -177,7 +188,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
         # About BLOCK_BYTES, as the items are dealt by a hash.
         rows = items.where(F.pmod(F.xxhash64("text", "item"), F.lit(blocks)) == block).orderBy("item", "text").collect()
         if rows:
-            found.append(_block_leaks(docs, F.col(text_col), [r["item"] for r in rows], tuple(r["text"] for r in rows),
+            found.append(_block_leaks(F.col(text_col), [r["item"] for r in rows], tuple(r["text"] for r in rows),
                                       items.schema["item"].dataType.simpleString(), least))
     kind = f"array<struct<item:{items.schema['item'].dataType.simpleString()},score:double,end:int>>"
     return F.concat(*found) if found else F.array().cast(kind)

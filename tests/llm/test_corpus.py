@@ -83,6 +83,15 @@ def test_benchmark_copies_are_found(spark):
     assert all(r["score"] == 1.0 for r in found if r["doc_id"] is not None and r["doc_id"] % 4 == 0)
 
 
+@pytest.mark.parametrize("copies", [1, 300])
+def test_edited_benchmark_copies_are_found_however_many_there_are(spark, copies):
+    item = [f"w{k}" for k in range(59)]
+    copy = " ".join("changed" if k % 6 == 5 else word for k, word in enumerate(item))
+    texts = [(k, f"{prose(20)} {copy} {prose(20)}") for k in range(copies)] + [(k, prose(60)) for k in range(1000, 1000 + copies)]
+    found = leaks.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(k, 7) for k in range(copies)]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
