@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aqueduct.llm import leaks, shards, similar, substrings
 
 draw = random.Random(7)
@@ -92,6 +93,11 @@ def test_edited_benchmark_copies_are_found_however_many_there_are(spark, copies)
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(k, 7) for k in range(copies)]
 
 
+def test_documents_without_a_named_language_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "123", None), (3, None, None), (4, "слово", None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
