@@ -17,21 +17,29 @@ from pyspark.sql import functions as F
 from aqueduct.session import job_folder
 
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+#: A private key from its BEGIN line through its END line. Without an END line, it goes on through the
+#: headers and Base64 that follow, whose last line may be short; line ends may be escaped or quoted.
+KEY_NAME = r"(?:[A-Z0-9]+ ){0,3}PRIVATE KEY(?: BLOCK)?-----"
+BETWEEN = r"""(?:\\[nrt]|[\s"'>|#*,;\\]|\+(?=\s))*"""
+KEY_LINE = r"(?:(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset): [^\n\\]*|[A-Za-z0-9+/=]{20,})"
+LAST_LINE = r"""[A-Za-z0-9+/=]+(?=\\[nr]|["']|[^\S\n]*(?:\n|\Z))"""
+PRIVATE_KEY = re.compile(rf"-----BEGIN {KEY_NAME}(?:[^-]*(?:-(?!----(?:BEGIN|END) )[^-]*)*-----END {KEY_NAME}"
+                         rf"|(?:{BETWEEN}{KEY_LINE})*(?:{BETWEEN}{LAST_LINE})?)")
 #: Kind and pattern of each rule, in the order in which spans with the same start are listed.
 RULES: list[tuple[str, re.Pattern]] = [
     ("assign", ASSIGN),
     ("access", re.compile(r"AKIA[A-Z0-9]{16,}")),
     ("hex", re.compile(r"[0-9a-f]{24,}")),
-    ("private_key", re.compile(r"-----BEGIN (?:[A-Z0-9]+ ){0,3}PRIVATE KEY-----")),
+    ("private_key", PRIVATE_KEY),
     ("web_token", re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+")),
     ("code_host", re.compile(r"gh[oprsu]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,}|glpat-[A-Za-z0-9_-]{20,}")),
     ("chat_token", re.compile(r"xox[abeoprs]-[A-Za-z0-9-]{10,}")),
     ("cloud_key", re.compile(r"AIza[A-Za-z0-9_-]{35}")),
     ("payment_key", re.compile(r"[rs]k_(?:live|test)_[A-Za-z0-9]{16,}")),
-    ("url_login", re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,100}:[^\s/:@]{3,100}@")),
+    ("url_login", re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]+:[^\s/:@]{3,}@")),
 ]
 #: Text that a rule's matches always hold, so that most texts need no search; case doesn't count for assign.
-HINTS = {"access": "AKIA", "private_key": "PRIVATE KEY-----", "web_token": "eyJ", "chat_token": "xox", "cloud_key": "AIza",
+HINTS = {"access": "AKIA", "private_key": "PRIVATE KEY", "web_token": "eyJ", "chat_token": "xox", "cloud_key": "AIza",
          "payment_key": "k_", "url_login": "://"}
 ASSIGN_HINTS = "passw", "secret", "token", "apikey", "api_key"
 BASE_KINDS = "assign", "access", "hex"

@@ -86,6 +86,27 @@ def test_secrets_are_found_once_per_text_and_rule_set(spark, scratch):
     assert {r["doc_id"]: r["t"] for r in clean.collect()}[2] == "é [SECRET]"
 
 
+def test_whole_keys_and_long_logins_are_found():
+    # Made-up keys and logins.
+    draw = random.Random(6)
+    lines = ["".join(draw.choices("ABCDabcdefgh0123+/", k=n)) for n in (64, 64, 64, 9)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+
+    def left(text):
+        spans = secret_scan.find_secrets(text)
+        return "".join(c for k, c in enumerate(text) if not any(a <= k < z for _, a, z in spans))
+
+    for gap in ("\n", "\r\n", "\\n", "\n  > "):
+        body = gap.join(lines)
+        assert left(f"see {begin}{gap}{body}{gap}{end} there") == "see  there"
+        assert left(f"see {begin}{gap}{body}") == "see "
+    assert left(f"see {begin}\n{head}{chr(10).join(lines)}\n{end}\nthere") == "see \nthere"
+    assert left(f"see {begin}\n{head}{chr(10).join(lines)}\nmore words follow") == "see \nmore words follow"
+    assert left(f"{begin}\n{lines[0]}\n{begin}\n{lines[1]}\n{end} there") == "\n there"
+    assert left(f"https://{'u' * 300}:{'Ab-' * 400}@host") == "host"
+
+
 def test_statistics_equal_a_plain_count():
     draw = random.Random(3)
     for _ in range(300):
