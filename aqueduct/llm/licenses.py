@@ -21,37 +21,43 @@ from aqueduct.llm.batches import plain_words
 #: Phrases whose every place is reported, whatever the rules say of it.
 PHRASES = {b"under the mit license": "mit", b"apache license version 2": "apache-2", b"cc by nc": "cc-by-nc"}
 
-#: Label, keyword, and the names by which a licence goes, as patterns over lower-case words.
+#: Label, keyword, and the names by which a licence goes, as patterns over lower-case words. Each name
+#: has a word that starts with the keyword, such as gplv2 with gpl.
 LICENCES = [
     ("agpl-3", "affero", r"(?:gnu )?affero general public licen[sc]e(?: version 3| v3)?"),
-    ("agpl-3", "agpl", r"agpl(?: version)?(?: v?3(?: 0)?)?"),
+    ("agpl-3", "agpl", r"agpl(?: version)?(?: ?v?3(?: 0)?)?"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e(?: version [23](?: [01])?)?"),
-    ("lgpl", "lgpl", r"lgpl(?: v?[23](?: [01])?)?"),
+    ("lgpl", "lgpl", r"lgpl(?: version)?(?: ?v?[23](?: [01])?)?"),
     ("gpl-2", "general", r"(?:gnu )?general public licen[sc]e (?:version |v)2(?: 0)?"),
-    ("gpl-2", "gpl", r"gpl v?2(?: 0)?"),
+    ("gpl-2", "gpl", r"gpl(?: version)? ?v?2(?: 0)?"),
     ("gpl-3", "general", r"(?:gnu )?general public licen[sc]e (?:version |v)3(?: 0)?"),
-    ("gpl-3", "gpl", r"gpl v?3(?: 0)?"),
+    ("gpl-3", "gpl", r"gpl(?: version)? ?v?3(?: 0)?"),
+    ("gpl", "gpl", r"gpl"),
     ("gpl", "general", r"(?:gnu )?general public licen[sc]e"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation licen[sc]e"),
-    ("apache-2", "apache", r"apache(?: software)?(?: licen[sc]e)?(?: version)? v?2(?: 0)?"),
-    ("apache-1", "apache", r"apache(?: software)?(?: licen[sc]e)?(?: version)? v?1(?: [01])?"),
+    ("apache-2", "apache", r"apache(?: software)?(?: licen[sc]e)?(?: version)? ?v?2(?: 0)?"),
+    ("apache-1", "apache", r"apache(?: software)?(?: licen[sc]e)?(?: version)? ?v?1(?: [01])?"),
+    ("apache", "apache", r"apache(?: software)?(?! licen[sc]e(?: version)? ?v?[12] )"),
     ("mit", "mit", r"mit(?: x11| expat)?"),
-    ("bsd-2", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
+    ("bsd-2", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("bsd-2", "freebsd", r"freebsd"),
     ("bsd-3", "bsd", r"(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)"),
     ("bsd-4", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
+    ("bsd", "bsd", r"(?<!clause )(?<!simplified )(?<!new )(?<!modified )(?<!revised )(?<!original )bsd(?: style)?(?! [234] clause )"),
     ("0bsd", "0bsd", r"0bsd"),
     ("isc", "isc", r"isc"),
     ("mpl-2", "mozilla", r"mozilla public licen[sc]e(?: version)?(?: v?2(?: 0)?)?"),
-    ("mpl-2", "mpl", r"mpl v?2(?: 0)?"),
+    ("mpl-2", "mpl", r"mpl ?v?2(?: 0)?"),
     ("epl", "eclipse", r"eclipse public licen[sc]e(?: version)?(?: v?[12](?: 0)?)?"),
-    ("epl", "epl", r"epl v?[12](?: 0)?"),
+    ("epl", "epl", r"epl ?v?[12](?: 0)?"),
     ("edl", "eclipse", r"eclipse distribution licen[sc]e"),
-    ("cddl", "cddl", r"cddl(?: v?1(?: [01])?)?"),
+    ("cddl", "cddl", r"cddl(?: ?v?1(?: [01])?)?"),
     ("cddl", "distribution", r"common development and distribution licen[sc]e"),
-    ("eupl", "eupl", r"eupl(?: v?1(?: [0-2])?)?"),
+    ("eupl", "eupl", r"eupl(?: ?v?1(?: [0-2])?)?"),
     ("eupl", "european", r"european union public licen[sc]e"),
     ("artistic", "artistic", r"artistic(?: licen[sc]e)?(?: v?[12](?: 0)?)?"),
-    ("boost", "boost", r"boost software(?: licen[sc]e)?|bsl 1 0"),
+    ("boost", "boost", r"boost software(?: licen[sc]e)?"),
+    ("boost", "bsl", r"bsl 1 0"),
     ("busl", "business", r"business source licen[sc]e(?: 1 1)?"),
     ("sspl", "server", r"server side public licen[sc]e"),
     ("elastic", "elastic", r"elastic licen[sc]e(?: 2 0)?"),
@@ -59,7 +65,8 @@ LICENCES = [
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("postgresql", "postgresql", r"postgresql"),
-    ("python", "python", r"python software foundation|psf(?: 2 0)?"),
+    ("python", "python", r"python software foundation"),
+    ("python", "psf", r"psf(?: 2 0)?"),
     ("php", "php", r"php(?: 3 01?)?"),
     ("ruby", "ruby", r"ruby"),
     ("openssl", "openssl", r"openssl"),
@@ -68,11 +75,11 @@ LICENCES = [
     ("odbl", "database", r"open (?:data commons open )?database licen[sc]e"),
     ("openrail", "openrail", r"(?:creativeml |bigscience )?openrail(?: m)?"),
     ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by-nc-nd", "nd", r"cc by nc nd(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", "sa", r"cc by nc sa(?: [1-4] [05])?"),
-    ("cc-by-nc", "nc", r"cc by nc(?: [1-4] [05])?"),
-    ("cc-by-nd", "nd", r"cc by nd(?: [1-4] [05])?"),
-    ("cc-by-sa", "sa", r"cc by sa(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "cc", r"cc by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "cc", r"cc by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nc", "cc", r"cc by nc(?: [1-4] [05])?"),
+    ("cc-by-nd", "cc", r"cc by nd(?: [1-4] [05])?"),
+    ("cc-by-sa", "cc", r"cc by sa(?: [1-4] [05])?"),
     ("cc-by", "cc", r"cc by(?: [1-4] [05])?"),
     ("cc-by-nc-nd", "noderivatives", r"(?:creative commons )?attribution noncommercial noderivatives"),
     ("cc-by-nc-sa", "sharealike", r"(?:creative commons )?attribution noncommercial sharealike"),
@@ -90,10 +97,15 @@ FORMS = [
     (0.8, r"licen[sc]e (?:is )?(?:the )?(?:{})"),
     (0.7, r"(?:{}) licen[sc]e(?:d)?"),
 ]
+#: The same for names that stand for nothing but a licence.
+SOLE_FORM = 0.85, r"(?:under|subject to) (?:the )?(?:terms of (?:the )?)?(?:{})"
+#: Labels of licences that share their name with a program, system, school or company.
+NAMESAKES = {"apache", "apache-1", "apache-2", "artistic", "boost", "bsd", "bsd-2", "bsd-3", "bsd-4", "isc", "mit", "openssl", "php",
+             "postgresql", "python", "ruby", "zlib"}
 #: Statements that name no licence of the list.
 NOTICES = [
     ("mit", "hereby", 0.9, r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "hereby", 0.9, r"permission to use copy modify and or distribute this software for any purpose"),
+    ("isc", "permission", 0.9, r"permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution", 0.8, r"redistribution and use in source and binary forms with or without modification"),
     ("public-domain", "domain", 0.8, r"(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("proprietary", "reserved", 0.5, r"all rights reserved"),
@@ -113,9 +125,10 @@ class Rule(NamedTuple):
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
     """All rules, those of higher priority first; equals in the order of their lists."""
-    made = [Rule(label, f" {word} ".encode(), sure, re.compile(f" (?:{text}) ".encode())) for label, word, sure, text in NOTICES]
+    made = [Rule(label, f" {word}".encode(), sure, re.compile(f" (?:{text}) ".encode())) for label, word, sure, text in NOTICES]
     for label, word, name in LICENCES:
-        made += [Rule(label, f" {word} ".encode(), sure, re.compile(f" (?:{form.format(name)}) ".encode())) for sure, form in FORMS]
+        forms = FORMS if label in NAMESAKES else [*FORMS, SOLE_FORM]
+        made += [Rule(label, f" {word}".encode(), sure, re.compile(f" (?:{form.format(name)}) ".encode())) for sure, form in forms]
     return sorted(made, key=lambda rule: -rule.priority)
 
 

@@ -70,6 +70,52 @@ def test_licence_phrases_and_rules():
     assert len(licenses.rules()) > 200
 
 
+def spellings(pattern):
+    """Every text that a pattern of alternatives, optional parts and classes of characters matches."""
+    pattern = re.sub(r"\(\?<?!(?:[^()]|\([^()]*\))*\)", "", pattern)  # what may not stand around a name
+
+    def either(at):
+        found, done = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                found, done, at = found + done, [""], at + 1
+                continue
+            if pattern[at] == "(":
+                ways, at = either(at + 3)
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                ways, at = [chr(c) for c in range(128) if re.fullmatch(pattern[at:end + 1], chr(c))], end
+            else:
+                ways = [pattern[at]]
+            at += 1
+            if pattern[at:at + 1] == "?":
+                ways, at = ["", *ways], at + 1
+            done = [d + w for d in done for w in ways]
+        return found + done, at
+
+    return either(0)[0]
+
+
+def test_every_spelling_of_a_licence_is_found_alone():
+    for label, _, name in licenses.LICENCES:
+        for spelling in spellings(name):
+            assert licenses.scan(f"licensed under {spelling}")["labels"], spelling
+        for _, form in licenses.FORMS if label in licenses.NAMESAKES else [*licenses.FORMS, licenses.SOLE_FORM]:
+            for text in spellings(form.replace("{}", "NAME")):
+                assert licenses.scan(text.replace("NAME", spellings(name)[-1]))["labels"], text
+    for label, _, _, notice in licenses.NOTICES:
+        assert all(licenses.scan(text)["labels"] == label for text in spellings(notice))
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under GPLv2", "gpl-2"), ("License: GPLv3+", "gpl-3"), ("released under the LGPLv3", "lgpl"), ("under the AGPLv3", "agpl-3"),
+    ("under the GPL", "gpl"), ("BSD license", "bsd"), ("BSD 3-Clause License", "bsd-3"), ("the new BSD license", "bsd-3"), ("the Apache license", "apache"),
+    ("Apache License, Version 2.0", "apache-2"), ("License: BSL-1.0", "boost"), ("PSF license", "python"), ("FreeBSD license", "bsd-2"), ("It runs under BSD", ""),
+])
+def test_licences_by_their_common_names(text, labels):
+    assert licenses.scan(text)["labels"] == labels
+
+
 def test_secrets_are_found_once_per_text_and_rule_set(spark, scratch):
     # Made-up credentials.
     rows = [(1, 'password = "abc"'), (2, "é API_KEY: abcdef1234"), (3, "AKIA" + "A1" * 8), (4, "é API_KEY: abcdef1234"), (5, None), (6, "0a" * 12)]
