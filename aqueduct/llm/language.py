@@ -83,16 +83,19 @@ def gram_keys(chars: np.ndarray, start: np.ndarray, end: np.ndarray, n: int) ->
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", most_texts: int = 20_000,
                     most_words: int = 100_000) -> Model:
-    """A model of the languages named in ``lang_col``, from about ``most_texts`` texts drawn by a hash.
+    """A model of the languages named in ``lang_col``, from about ``most_texts`` texts of each, drawn by a hash.
 
-    It keeps the ``most_words`` commonest pairs of word and language, which bounds what is sent about.
+    It keeps ``most_words`` pairs of word and language, which bounds what is sent about. These are the
+    ones with the most places a text of their language, so that a rare language keeps its common words.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, most_texts / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64(text_col, F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000))
-    words = drawn.select(F.col(lang_col).alias("lang"), F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("word"))
-    counts = (words.where(F.col("word") != "").groupBy("lang", "word").count()
-              .orderBy(F.desc("count"), "lang", "word").limit(most_words).toPandas())
+    known = known.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("texts"))
+    parts = 1 << 40
+    drawn = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(parts)) < F.lit(most_texts) / F.col("texts") * parts)
+    words = drawn.select("lang", "texts", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+    counts = (words.where(F.col("word") != "").groupBy("lang", "texts", "word").count()
+              .orderBy(F.desc(F.col("count") / F.least("texts", F.lit(most_texts))), "lang", "word").limit(most_words).toPandas())
     languages = sorted(counts["lang"].unique())
     of = counts["lang"].map({name: k for k, name in enumerate(languages)}).to_numpy(int)
     weight = counts["count"].to_numpy(float)

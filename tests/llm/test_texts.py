@@ -186,5 +186,10 @@ def test_languages_are_told_apart(spark):
     asked = spark.createDataFrame([("Lorem dolores",), ("Schneewald!",), ("123",), (None,), ("",)], "text string")
     told = [tuple(r[0]) for r in asked.select(language.language(F.col("text"), model)).collect()]
     assert [name for name, _ in told] == ["aa", "bb", "und", "und", "und"] and told[2][1] == 0.0
+    rare = [("cc", "mare vento")] * 3 + [("cc", "vento sole")] * 3
+    often = [("aa", f"{' '.join(draw.choices(words['aa'], k=6))} {''.join(draw.choices('xyz', k=9))}") for _ in range(3000)]
+    model = language.learn_languages(spark.createDataFrame(often + rare, "lang string, text string"), most_texts=300, most_words=50)
+    assert model.languages == ["aa", "cc"]
+    assert spark.createDataFrame([("vento",)], "text string").select(language.language(F.col("text"), model)["lang_pred"]).first()[0] == "cc"
     nothing = language.learn_languages(spark.createDataFrame([], "lang string, text string"))
     assert asked.select(language.language(F.col("text"), nothing)["lang_pred"].alias("l")).where("l = 'und'").count() == 5
