@@ -8,6 +8,9 @@ isn't repeated at all; this settles most blocks without moving their text.
 The rest are compared by building the order of their strings column by column: each round takes one
 more symbol of every string, from the last to the first, re-sorts the strings stably by it, and
 updates which neighbours agree on all symbols so far. In the end, neighbours that agree are repeats.
+
+A passage that very many texts hold in different surroundings gives as many blocks with one smallest
+hash, too many for one task. Their strings are counted by a hash of each instead.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aqueduct.llm.batches import slices
-from aqueduct.llm.stored import stored
+from aqueduct.llm.stored import discard, stored
 from aqueduct.session import job_folder
 
 LENGTH = 400
@@ -30,6 +33,10 @@ SEED = 128
 LONGEST = 1024
 #: Blocks whose strings are ordered together in one task.
 TOGETHER = 1000
+#: Blocks with one smallest hash that are ordered at most; the strings of more are counted by hashes.
+CROWDED = 4000
+#: Hashes of strings of which each has over this share of all strings are joined by a broadcast.
+HOT = 0.0001
 MIX = np.uint64(0x9E3779B97F4A7C15)
 VALUE = np.random.default_rng(8).integers(1, 1 << 63, 256, np.uint64)
 FACTOR = 0xD1342543DE82EF95
@@ -161,6 +168,52 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["low", "name", "skip", "n"]).astype("int64")
 
 
+def string_hashes(text: Column) -> Column:
+    """A hash of each string of LENGTH bytes of a block's text, in their order."""
+    @F.arrow_udf("array<long>")
+    def find(texts: pa.Array) -> pa.Array:
+        found = []
+        for value in texts:
+            data = np.frombuffer(value.as_py(), np.uint8)
+            power, inverse = _powers(1 << 21)
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUE[data] * power[:len(data)])])
+            count = len(data) - LENGTH + 1
+            found.append(mixed((total[LENGTH:] - total[:count]) * inverse[:count]).view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return find(text)
+
+
+def runs_of(places: Column) -> Column:
+    """Runs of neighbouring numbers in an array: the first of each, and how many they are."""
+    @F.arrow_udf("array<struct<skip:long,n:long>>")
+    def find(values: pa.Array) -> pa.Array:
+        found = []
+        for value in values:
+            each = np.unique(value.as_py())
+            first = np.flatnonzero(np.diff(each, prepend=-2) > 1)
+            found.append([{"skip": int(s), "n": int(n)} for s, n in zip(each[first], np.diff(first, append=len(each)))])
+        return pa.array(found, pa.list_(pa.struct([("skip", pa.int64()), ("n", pa.int64())])))
+
+    return find(places)
+
+
+def count_strings(cut: DataFrame, folder: str) -> DataFrame:
+    """What ``_compare`` finds, for blocks (low, name, text) of which any number may have one smallest hash."""
+    strings = stored(cut.select("low", "name", F.posexplode(string_hashes(F.col("text"))).alias("skip", "string")), f"{folder}/strings")
+    place = F.struct("name", "skip")  # a block may come twice, if its row does
+    again = strings.groupBy("low", "string").agg(F.count("*").alias("places"), (F.min(place) != F.max(place)).alias("again"))
+    again = stored(again.where("again").select("low", "string", "places"), f"{folder}/again")
+    # At most 1 / HOT hashes are hot, and no other has many strings for one task.
+    hot = F.col("places") > HOT * strings.count()
+    found = strings.join(F.broadcast(again.where(hot)), ["low", "string"], "left_semi").unionByName(
+        strings.join(F.broadcast(again.where(hot)), ["low", "string"], "left_anti").join(again.where(~hot), ["low", "string"], "left_semi"))
+    runs = found.groupBy("low", "name").agg(F.collect_set("skip").alias("places"))
+    runs = stored(runs.select("low", "name", F.explode(runs_of(F.col("places"))).alias("run")).select("low", "name", "run.*"), f"{folder}/counted")
+    discard(cut.sparkSession, f"{folder}/strings")
+    return runs
+
+
 def remove(text: Column, spans: Column) -> Column:
     """What is left of a text without the byte ranges of ``spans``: n_removed, n_spans and kept."""
     @F.arrow_udf("n_removed long, n_spans long, kept binary")
@@ -201,8 +254,17 @@ def repeated_spans(docs: DataFrame, key: Column, text_col: str = "text") -> Data
     wanted = texts.where("compare").groupBy("at.key").agg(F.collect_list(F.struct("at.start", "at.n", "low", "name")).alias("places"))
     cut = rows.join(wanted, "key").select(F.explode(cut_out(F.col("text"), F.col("places"))).alias("b")).select("b.*")
     buckets = max(1, -(-texts.where("compare").count() // TOGETHER))
+    # Fewer than one in CROWDED of the blocks' smallest hashes.
+    crowded = stored(texts.where("compare").groupBy("low").count().where(F.col("count") > CROWDED).select("low"), f"{folder}/crowded")
+    any_crowded = not crowded.isEmpty()
+    if any_crowded:
+        cut = stored(cut, f"{folder}/cut")
+        counted = count_strings(cut.join(F.broadcast(crowded), "low", "left_semi"), folder)
+        cut = cut.join(F.broadcast(crowded), "low", "left_anti")
     runs = stored(cut.groupBy(F.pmod(F.xxhash64("low"), F.lit(buckets)).alias("bucket")).applyInPandas(
         lambda group: _compare(group[["low", "name", "text"]].drop_duplicates(["low", "name"])), "low long, name long, skip long, n long"), f"{folder}/runs")
+    if any_crowded:
+        runs = runs.unionByName(counted)
     whole = texts.where("places > 1").select("low", "name", F.lit(0).cast("long").alias("skip"), F.lit(None).cast("long").alias("run"))
     part = runs.withColumnRenamed("n", "run").join(texts.where("places = 1").select("low", "name"), ["low", "name"])
     start = F.col("start") + F.col("skip")

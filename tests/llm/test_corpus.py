@@ -53,7 +53,9 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert Counter(map(tuple, similar.similar_documents(docs).collect())) == want
 
 
-def test_repeated_passages_equal_a_count_of_all_strings(docs, rows):
+@pytest.mark.parametrize("crowded", [4000, 3, 0])
+def test_repeated_passages_equal_a_count_of_all_strings(docs, rows, crowded, monkeypatch):
+    monkeypatch.setattr(substrings, "CROWDED", crowded)
     texts = [(text or "").encode() for _, text in rows]
     seen = Counter(t[p:p + 400] for t in texts for p in range(len(t) - 399))
     want = Counter()
