@@ -98,7 +98,7 @@ def protobuf_latest_sink(root: str, rejects_path: str) -> BatchSink:
         decoded = _decoded_batch(batch)
         try:
             readings = decoded.where("accepted").select(*METRIC_FIELDS)
-            write_latest_by_key(readings, "metricName", root, METRIC_FOLDER)
+            write_latest_by_key(readings, "metricName", root, METRIC_FOLDER, one_file_per_key=False)
             _write_rejects(decoded.where(~F.col("accepted")), batch_id, rejects_path)
         finally:
             decoded.unpersist()
@@ -106,8 +106,8 @@ def protobuf_latest_sink(root: str, rejects_path: str) -> BatchSink:
 
 
 def protobuf_to_latest(stream: DataFrame, root: str, rejects_path: str):
-    """Decode each message and keep, per metric name, one headerless CSV holding that name's
-    latest micro-batch: a batch replaces the folders of the names it holds and leaves the
-    others. The batch is partitioned by name first, so each folder gets one file; the batch
-    size, and so that file, is bounded by the trigger's input limit."""
+    """Decode each message and keep, per metric name, one headerless CSV folder holding that
+    name's latest micro-batch: a batch replaces the folders of the names it holds and leaves
+    the others. Each task writes its own file into a name's folder, so that a name with most
+    of the readings isn't left to one task."""
     return route_batches(stream, protobuf_latest_sink(root, rejects_path))

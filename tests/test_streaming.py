@@ -133,6 +133,12 @@ def test_latest_files_keep_each_names_last_batch(spark, scratch):
                           ("../b", 3.0, "t0", "h", "r")])
     for dirpath, _, files in os.walk(root):
         assert os.path.realpath(dirpath).startswith(os.path.realpath(root))
+    many = [("a", float(k), "t2", "h", "r") for k in range(40)]
+    sink(topic(many).repartition(4), 2)
+    files = [f for f in os.listdir(os.path.join(root, "metric=a")) if f.startswith("part-")]
+    assert len(files) == 4  # one from each task
+    kept = [tuple(r) for r in jobs.read_metric_folders(spark, root).where("metricName = 'a'").collect()]
+    assert sorted(kept) == sorted(many)
 
 
 def test_compacted_partials_give_the_same_result(spark, scratch):
