@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqueduct.llm import language, leaks, licenses, pieces, quality, secret_scan, shards, similar, substrings, token_counts
+from aqueduct.llm import (collocations, language, leaks, licenses, pieces, quality, rule_ensemble, search, secret_scan, shards, similar,
+                          substrings, token_counts)
 
 
 def tokenizer_file(name: str) -> str:
@@ -81,3 +82,20 @@ def group_similar(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents hold, whole or edited."""
     return leaks.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations.collocations(documents(spark, folder))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each item of the benchmark by the terms they share."""
+    return search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, by rules learned from the labels of those that aren't held out."""
+    docs = documents(spark, folder)
+    model = rule_ensemble.learn_rules(docs.where(~held_out()), spark.read.parquet(f"{folder}/labels.parquet"))
+    return rule_ensemble.score_quality(docs.select("doc_id", held_out().alias("held_out"), "text"), model).select("doc_id", "held_out", "score", "predicted")
