@@ -63,7 +63,7 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
 
 def distinct_projection(df: DataFrame, columns: list[str]) -> DataFrame:
     """The distinct rows of a projection; whole rows compare, nulls equal."""
-    return df.select(*columns).distinct()
+    return project(df, columns).distinct()
 
 
 def versions_per_key(df: DataFrame, key: list[str], attributes: list[str]) -> DataFrame:

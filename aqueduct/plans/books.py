@@ -21,6 +21,7 @@ from aqueduct import tables
 from aqueduct.functions.columns import line_revenue, sale_month
 from aqueduct.operators.aggregate import distinct_projection, sales_totals, versions_per_key
 from aqueduct.operators.ranking import top_n
+from aqueduct.operators.running import running_totals
 from aqueduct.schemas import AUTHOR_COLUMNS, BOOK_COLUMNS, SALE_COLUMNS
 from aqueduct.session import job_folder
 from aqueduct.sinks.files import write_parquet
@@ -52,7 +53,7 @@ def normalized_sales(book: DataFrame) -> DataFrame:
 # ---- reports ----------------------------------------------------------------------------------
 
 def join_sales_books(sales: DataFrame, books: DataFrame) -> DataFrame:
-    """Each distinct sale paired with every book row of equal book_id; null ids match nothing.
+    """Each row of ``sales`` paired with every book row of equal book_id; null ids match nothing.
     The key appears once. Spark chooses a broadcast or a shuffle join from measured sizes."""
     return sales.join(books, "book_id", "inner")
 
@@ -75,7 +76,7 @@ def sales_by_title(book: DataFrame) -> DataFrame:
     """
     per_book = _sales_per_book(normalized_sales(book))
     books = normalized_books(book).select("book_id", "title")
-    joined = per_book.join(books, "book_id", "inner")
+    joined = join_sales_books(per_book, books)
     return joined.groupBy("title").agg(
         F.sum("total_quantity").alias("total_quantity"),
         F.sum("total_sales").cast("decimal(31,2)").alias("total_sales"))
@@ -307,6 +308,22 @@ def normalize_database_table(spark: SparkSession, url: str, source_table: str,
     return normalize_and_report(book, lambda df, name: write_jdbc(df, url, name, properties))
 
 
+def abc_classes(book: DataFrame, a_below: str = "0.80", b_below: str = "0.95") -> DataFrame:
+    """Books by revenue: position, book_id, revenue, cumulative_share and class.
+
+    A book is in class A if those before it make up less than ``a_below`` of all revenue, else in B if
+    less than ``b_below``, else in C. Distinct sale lines count; books without revenue are left out.
+    """
+    revenue = (normalized_sales(book).where(F.col("book_id").isNotNull()).groupBy("book_id")
+               .agg(F.sum(line_revenue()).cast("decimal(31,2)").alias("revenue")).where("revenue > 0"))
+    running = running_totals(revenue, [F.desc("revenue"), F.asc("book_id")], {"position": F.lit(1), "sum": F.col("revenue")})
+    total = F.lit(revenue.agg(F.sum("revenue")).first()[0]).cast("decimal(38,2)")
+    earlier = F.col("sum") - F.col("revenue")
+    below = lambda share: earlier < total * F.lit(share).cast("decimal(3,2)")
+    return running.select("position", "book_id", "revenue", (F.col("sum").cast("double") / total.cast("double")).alias("cumulative_share"),
+                       F.when(below(a_below), "A").when(below(b_below), "B").otherwise("C").alias("class"))
+
+
 # ---- jobs over a folder of tables -----------------------------------------------------------
 
 def _published(spark: SparkSession, table: DataFrame, name: str, folder: str | None) -> DataFrame:
@@ -332,12 +349,16 @@ def run_normalized_sales(spark: SparkSession, root: str, folder: str | None = No
 
 
 def run_sales_by_title(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    return _published(spark, sales_by_title(load_books(spark, root)), "sales_by_title", folder)
+    return _published(spark, sales_by_title(load_books(spark, root)), "sales_by_book_title", folder)
 
 
 def run_sales_by_author(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Totals per author_name over the raw rows, repeats included."""
-    return _published(spark, sales_by_author_name(load_books(spark, root)), "sales_by_author", folder)
+    return _published(spark, sales_by_author_name(load_books(spark, root)), "sales_by_author_name", folder)
+
+
+def run_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    return abc_classes(load_books(spark, root))
 
 
 def run_sales_by_month(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -513,3 +534,11 @@ NORMALIZE_AND_REPORT_SQL = " union all ".join(
                       ("sales_by_book_title", SALES_BY_TITLE_SQL),
                       ("sales_by_author_name", SALES_BY_AUTHOR_SQL),
                       ("sales_by_month", SALES_BY_MONTH_SQL)])
+ABC_CLASSES_SQL = f"""
+with r as (select book_id, sum(quantity * price)::decimal(31,2) as revenue from {_DISTINCT_SALES}
+           where book_id is not null group by 1 having revenue > 0),
+c as (select *, row_number() over o as position, sum(revenue) over o as upto, sum(revenue) over () as total
+      from r window o as (order by revenue desc, book_id rows between unbounded preceding and current row))
+select position, book_id, revenue, upto::double / total::double as cumulative_share,
+       case when 100 * (upto - revenue) < 80 * total then 'A' when 100 * (upto - revenue) < 95 * total then 'B' else 'C' end as class
+from c"""

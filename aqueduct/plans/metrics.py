@@ -339,6 +339,22 @@ def topic_offset_gaps(topics: DataFrame) -> DataFrame:
         (F.sum("starts") - 1).alias("gaps"))
 
 
+def metric_correlations(records: DataFrame) -> DataFrame:
+    """For each pair of metrics, the correlation of their hourly means over hosts, and how many hours it rests on.
+
+    Readings are reduced to one mean per host, hour and metric before metrics meet. The correlation is null
+    with fewer than two points, or when a metric has the same mean in all of them.
+    """
+    hour = F.floor(F.unix_seconds(iso_utc_time("timestamp")) / 3600).alias("hour")
+    means = (records.where(F.col("host").isNotNull() & F.col("metricName").isNotNull() & F.col("value").isNotNull())
+             .select("host", hour, "metricName", "value").where(F.col("hour").isNotNull())
+             .groupBy("host", "hour", "metricName").agg(F.avg("value").alias("mean")))
+    a, b = (means.select("host", "hour", F.col("metricName").alias(f"metric_{s}"), F.col("mean").alias(s)) for s in "ab")
+    pairs = a.join(b, ["host", "hour"]).where("metric_a < metric_b").groupBy("metric_a", "metric_b")
+    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return pairs.agg(F.count("*").alias("points"), F.when(varied, F.corr("a", "b")).alias("correlation"))
+
+
 def read_landed_records(spark: SparkSession, path: str) -> DataFrame:
     """Landed headerless metric CSV files, bound to the five declared columns."""
     return read_csv_headerless(spark, path, METRIC_RECORD)
@@ -427,6 +443,10 @@ def run_host_silences(spark: SparkSession, root: str) -> DataFrame:
     return host_silences(load_records(spark, root))
 
 
+def run_metric_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return metric_correlations(load_records(spark, root))
+
+
 def run_topic_offset_gaps(spark: SparkSession, root: str) -> DataFrame:
     return topic_offset_gaps(load_json_topic(spark, root).union(load_proto_topic(spark, root)))
 
@@ -526,3 +546,10 @@ r as (select *, m - row_number() over (partition by host order by m) as run from
 select host, to_timestamp(min(m) * 60) as burst_start, to_timestamp(max(m) * 60) as burst_end,
        count(*) as minutes, max(rate) as peak_error_rate
 from r group by host, run"""
+METRIC_CORRELATIONS_SQL = f"""
+with m as (select host, date_trunc('hour', et) as hour, metricName, avg(value) as mean
+           from (select *, {ISO_TIME_SQL} as et from metric_records)
+           where host is not null and metricName is not null and value is not null and et is not null group by all)
+select a.metricName as metric_a, b.metricName as metric_b, count(*) as points,
+       case when min(a.mean) < max(a.mean) and min(b.mean) < max(b.mean) then corr(a.mean, b.mean) end as correlation
+from m a join m b on a.host = b.host and a.hour = b.hour and a.metricName < b.metricName group by 1, 2"""

@@ -43,6 +43,15 @@ def read_csv_headerless(spark: SparkSession, path: str, schema: StructType,
             .option("mode", "PERMISSIVE").schema(schema).csv(path))
 
 
+def stream_csv_headerless(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Headerless CSV files in any folder under ``path``, read as a stream: each new file is new data.
+
+    A file counts as new however old it is, and names of folders add no columns.
+    """
+    return (spark.readStream.options(**_TEXT_READ).option("multiLine", "true").option("lineSep", "\n")
+            .option("recursiveFileLookup", "true").option("maxFileAge", "36500d").schema(schema).csv(path))
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

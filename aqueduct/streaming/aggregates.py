@@ -129,6 +129,14 @@ SESSION_ITEMS = T.StructType([
 ])
 
 
+# ---- carts and purchases of the shop's log --------------------------------------------------------
+
+CART_EVENTS = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("item_id", T.StringType()),
+    T.StructField("time", T.LongType()), T.StructField("bought", T.BooleanType()),
+])
+
+
 # ---- streaming writers --------------------------------------------------------------------------
 
 def partials_stream(stream: DataFrame, partials, path: str):

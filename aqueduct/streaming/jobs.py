@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqueduct import tables
+from aqueduct.plans import shop
 from aqueduct.plans.logs import LOG_TIME_SQL, SESSIONS_SQL
 from aqueduct.plans.metrics import (ACCEPTED_JSON_SQL, ISO_TIME_SQL, JSON_FIELDS_SQL, file_average,
                                     read_landed_records)
@@ -172,6 +173,17 @@ def run_sessions_stream(spark: SparkSession, root: str, folder: str | None = Non
     return agg.sessions_result(spark, folders.output)
 
 
+def run_abandoned_carts_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Items put in the cart and not bought within 24 hours, from the shop's log read as a stream.
+
+    Each batch keeps its carts and purchases. What was abandoned follows from all of them, so a purchase
+    that arrives late still takes its cart off the list.
+    """
+    stream = stream_parquet(spark, tables.table_path(root, tables.SHOP_LOGS), USER_LOG, FILES_PER_BATCH)
+    out = _run_partials(spark, stream, shop.cart_events, "logs_abandoned_carts", folder)
+    return shop.abandoned_carts(agg.read_partials(spark, out, agg.CART_EVENTS))
+
+
 # ---- reference SQL (DuckDB) over views named after the tables --------------------------------
 
 _TIMED_JSON = f"""

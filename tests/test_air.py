@@ -1,6 +1,6 @@
 import pytest
 
-from aqueduct.plans import air
+from aqueduct.plans import air, stations
 from tests.conftest import data_path
 from tests.oracle import assert_same_rows
 
@@ -17,6 +17,8 @@ STORE = [
     (air.run_rollup_station_year, air.ROLLUP_STATION_YEAR_SQL),
     (air.run_store_reports, air.STORE_REPORTS_SQL),
     (air.run_monthly_completeness, air.MONTHLY_COMPLETENESS_SQL),
+    (stations.run_no2_against_neighbours, stations.NO2_AGAINST_NEIGHBOURS_SQL),
+    (stations.run_daily_series_filled, stations.DAILY_SERIES_FILLED_SQL),
 ]
 READINGS = [
     (air.run_rename_positional, air.RENAME_POSITIONAL_SQL),

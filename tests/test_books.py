@@ -5,6 +5,7 @@ from tests.conftest import data_path
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (books.run_abc_classes, books.ABC_CLASSES_SQL),
     (books.run_normalized_books, books.NORMALIZED_BOOKS_SQL),
     (books.run_normalized_authors, books.NORMALIZED_AUTHORS_SQL),
     (books.run_normalized_sales, books.NORMALIZED_SALES_SQL),

@@ -11,6 +11,7 @@ CASES = [
     (jobs.run_json_to_protobuf, "metric_json_topic"),
     (jobs.run_protobuf_to_history, "metric_proto_topic"),
     (jobs.run_minute_avg_stream, "metric_json_topic"),
+    (jobs.run_abandoned_carts_stream, "shop_logs"),
     (jobs.run_hourly_action_counts_stream, "user_logs"),
 ]
 

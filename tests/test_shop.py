@@ -1,6 +1,7 @@
 import pytest
 
 from aqueduct.plans import metrics, shop
+from aqueduct.streaming import jobs
 from tests.conftest import data_path
 from tests.oracle import assert_same_rows
 
@@ -8,6 +9,10 @@ TABLES = ["metric_json_topic", "metric_proto_topic", "metric_records", "shop_log
 CASES = [
     (shop.run_view_cart_purchase_funnel, shop.VIEW_CART_PURCHASE_FUNNEL_SQL),
     (metrics.run_single_metric_average, metrics.SINGLE_METRIC_AVERAGE_SQL),
+    (shop.run_peak_concurrent_sessions, shop.PEAK_CONCURRENT_SESSIONS_SQL),
+    (shop.run_peak_rate_per_user, shop.PEAK_RATE_PER_USER_SQL),
+    (jobs.run_abandoned_carts_stream, shop.ABANDONED_CARTS_SQL),
+    (metrics.run_metric_correlations, metrics.METRIC_CORRELATIONS_SQL),
     (metrics.run_host_silences, metrics.HOST_SILENCES_SQL),
     (metrics.run_topic_offset_gaps, metrics.TOPIC_OFFSET_GAPS_SQL),
 ]
