@@ -21,16 +21,20 @@ ENDS = ".,;:!?\n\v\f\r"
 PARTS = 256
 
 
-def windows(docs: DataFrame, text: Column, group: Column, longest: int) -> DataFrame:
-    """group_name, window (its words, joined by blanks) and n, how often the window occurs."""
+def windows(docs: DataFrame, text: Column, group: Column, longest: int, least: int) -> DataFrame:
+    """group_name, window (its words, joined by blanks) and n, how often the window occurs.
+
+    Windows that occur fewer than ``least`` times count for their beginnings only and lose their last word.
+    """
     plain = F.translate(text, UPPER + "\t" + ENDS, LOWER + " " + "\n" * len(ENDS))
     pieces = docs.select(group.alias("group_name"), F.explode(F.split(plain, "\n")).alias("piece"))
     words = pieces.select("group_name", F.array_remove(F.split("piece", " "), "").alias("words")).where(F.size("words") > 0)
     # The words beside those that follow them; arrays_zip fills the ends with nulls, which concat_ws leaves out.
     leads = F.arrays_zip("words", *[F.slice("words", F.lit(k), F.size("words")).alias(f"lead{k}") for k in range(2, longest + 1)])
     names = [f"w{k}" for k in range(1, longest + 1)]
-    return words.select("group_name", F.inline(leads).alias(*names)).groupBy(
+    counted = words.select("group_name", F.inline(leads).alias(*names)).groupBy(
         "group_name", F.concat_ws(" ", *names).alias("window")).agg(F.count("*").alias("n"))
+    return counted.withColumn("window", F.when(F.col("n") < least, F.substring_index("window", " ", longest - 1)).otherwise(F.col("window")))
 
 
 def phrase_counts(counted: DataFrame, longest: int, least: int) -> DataFrame:
@@ -93,7 +97,7 @@ def collocations(docs: DataFrame, text_col: str = "text", group_col: str = "lang
     if longest < 2:
         raise ValueError("a phrase has two words at least")
     spark, folder = docs.sparkSession, job_folder(docs.sparkSession, "collocations")
-    counted = stored(windows(docs, F.col(text_col), F.coalesce(F.col(group_col).cast("string"), F.lit("und")), longest), f"{folder}/windows")
+    counted = stored(windows(docs, F.col(text_col), F.coalesce(F.col(group_col).cast("string"), F.lit("und")), longest, least), f"{folder}/windows")
     phrases = stored(phrase_counts(counted, longest, least), f"{folder}/phrases")
     discard(spark, f"{folder}/windows")
     kept = scored(phrases, longest).join(most_inside(phrases, longest), ["group_name", "phrase"], "left").where(
