@@ -189,7 +189,8 @@ def links_across_groups(sets: DataFrame, known: DataFrame) -> DataFrame:
     """The remaining links, between classes that ``known`` (node, component) doesn't connect yet.
 
     Connected classes form groups. Tokens are ordered by the number of components that have them: two
-    linked classes share one of the first n - needed(n) + 1 in that order, so only these are looked up.
+    linked classes share one of the first n - needed(n) + 1 in that order, so only these are looked up. And
+    the first that they share has so many tokens after it in both that their sizes allow a link.
     """
     grouped = sets.join(known.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     grouped = _split(grouped, "component").select("class", "tokens", "component", "part")
@@ -200,11 +201,15 @@ def links_across_groups(sets: DataFrame, known: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("components", "token"))).alias("shared"))
     listed = listed.join(grouped.select("class", "component", "part", F.size("tokens").alias("n")), "class")
     short = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - (F.col("n") - F.size("shared"))
-    looked = listed.where(short > 0).select("class", "component", "part", F.explode(F.slice("shared", F.lit(1), short.cast("int"))).alias("cell"))
-    looked = looked.select("class", "component", "part", F.col("cell.token").alias("token"))
-    matrix = looked.select("token", F.col("component").alias("group"), F.col("part").alias("group_part")).distinct()
+    looked = listed.where(short > 0).select("class", "component", "part", "n", F.size("shared").alias("left"),
+                                            F.posexplode(F.slice("shared", F.lit(1), short.cast("int"))).alias("place", "cell"))
+    looked = looked.select("class", "component", "part", "n", (F.col("left") - F.col("place")).alias("left"), F.col("cell.token").alias("token"))
+    matrix = looked.groupBy("token", F.col("component").alias("group"), F.col("part").alias("group_part")).agg(
+        F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("left").alias("most_left"))
+    # The tokens from this one on are all that a class and a member can share; a link needs 75 of 175 of both sizes.
+    enough = ((100 + PERCENT) * F.least("left", "most_left") >= PERCENT * (F.col("n") + F.col("least_n"))) & (100 * F.col("most_n") >= PERCENT * F.col("n"))
     # Each pair of a class and a group once, from the side of the larger component number.
-    pairs = looked.join(matrix, "token").where(F.col("component") > F.col("group")).select("class", "group", "group_part").distinct()
+    pairs = looked.join(matrix, "token").where((F.col("component") > F.col("group")) & enough).select("class", "group", "group_part").distinct()
     loads = pairs.groupBy("group", "group_part").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("loads"))
     queries = pairs.join(loads, ["group", "group_part"]).withColumn("load", F.pmod(F.xxhash64("class"), "loads").cast("int"))
     queries = queries.join(sets, "class").select("group", "group_part", "load", "class", "tokens", F.lit(True).alias("query"))
