@@ -4,8 +4,8 @@ The encoder keeps an agenda of adjacent symbol pairs that form a vocabulary piec
 the highest score (the leftmost of equals), merges it and adds its new neighbours. No piece of such a
 vocabulary holds a blank after another character, so a text is cut before each run of blanks. The
 parts of many texts then go through their agendas side by side, one merge in each at a time, as numpy
-arrays; only very long parts have a heap of their own. In every Arrow batch some texts are encoded by
-the sentencepiece library as well, and if one differs, the library encodes the whole batch.
+arrays; only very long parts have a heap of their own. The sentencepiece library encodes every text as
+well, and where one differs, its ids are taken.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,6 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 #: Parts of more characters get a heap, as each of their merges would cost a pass over all others.
 LONG_PART = 100
-#: One text in so many is compared with the library's encoding, and at least one in each slice.
-CHECK_EVERY = 24
 #: Texts are worked on in slices of about so many characters.
 SLICE_CHARS = 250_000
 NONE = np.int64(1) << 30
@@ -201,15 +200,12 @@ class PieceCodec:
         return ids, np.diff(total[np.concatenate([[0], np.cumsum(size)])])
 
     def checked(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """As ``encode``, but by the library if it gives other ids for one of the texts compared."""
+        """As ``encode``, but with the library's ids for all texts if it gives others for one of them."""
         ids, count = self.encode(texts)
-        end = np.cumsum(count)
-        sample = range(0, len(texts), CHECK_EVERY)
-        for k, truth in zip(sample, self.library.encode([texts[k] for k in sample], num_threads=1)):
-            if truth != ids[end[k] - count[k]:end[k]].tolist():
-                every = self.library.encode(texts, num_threads=1)
-                return np.array([i for x in every for i in x], np.int64), np.array([len(x) for x in every])
-        return ids, count
+        every = self.library.encode(texts, num_threads=1)
+        sizes = np.fromiter(map(len, every), np.int64, len(every))
+        truth = np.fromiter(chain.from_iterable(every), np.int64, sizes.sum())
+        return (ids, count) if np.array_equal(count, sizes) and np.array_equal(ids, truth) else (truth, sizes)
 
     def join(self, values: pa.Array, ids: np.ndarray, count: np.ndarray, between: bytes | str) -> pa.Array:
         """For each text, what ``values`` has for its ids, joined."""

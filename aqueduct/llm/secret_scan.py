@@ -31,7 +31,7 @@ RULES: list[tuple[str, re.Pattern]] = [
     ("access", re.compile(r"AKIA[A-Z0-9]{16,}")),
     ("hex", re.compile(r"[0-9a-f]{24,}")),
     ("private_key", PRIVATE_KEY),
-    ("web_token", re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+")),
+    ("web_token", re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]+")),
     ("code_host", re.compile(r"gh[oprsu]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,}|glpat-[A-Za-z0-9_-]{20,}")),
     ("chat_token", re.compile(r"xox[abeoprs]-[A-Za-z0-9-]{10,}")),
     ("cloud_key", re.compile(r"AIza[A-Za-z0-9_-]{35}")),
