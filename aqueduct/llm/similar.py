@@ -26,8 +26,10 @@ from aqueduct.session import job_folder
 RUN = 5
 #: Links need 100 * intersection >= PERCENT * union.
 PERCENT = 75
-#: Members of a group, and classes that are compared with it in one task.
+#: Members of a group, and classes that are compared with it, that one task takes together.
 GROUP = 200
+#: Tokens that such a part has at most, unless one class has more; comparing takes some 80 bytes for each.
+GROUP_TOKENS = 400_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 _random = np.random.default_rng(5)
@@ -168,9 +170,14 @@ def _links_of_group(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": names[pairs[:, 0]], "b": names[pairs[:, 1]]})
 
 
+def _parts(n: Column) -> Column:
+    """Into how many parts to cut a group of classes that have ``n`` tokens each."""
+    return F.ceil(F.greatest(F.count("*") / GROUP, F.sum(n) / GROUP_TOKENS)).cast("int")
+
+
 def _split(rows: DataFrame, key: str) -> DataFrame:
     """Adds ``part``, by which each value of ``key`` is cut into parts of about GROUP rows, and ``parts``."""
-    parts = rows.groupBy(key).agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"), F.min("class").alias("first"))
+    parts = rows.groupBy(key).agg(_parts(F.size("tokens")).alias("parts"), F.min("class").alias("first"))
     return rows.join(parts, key).withColumn("part", F.pmod(F.xxhash64("class"), "parts").cast("int"))
 
 
@@ -209,8 +216,8 @@ def links_across_groups(sets: DataFrame, known: DataFrame) -> DataFrame:
     # The tokens from this one on are all that a class and a member can share; a link needs 75 of 175 of both sizes.
     enough = ((100 + PERCENT) * F.least("left", "most_left") >= PERCENT * (F.col("n") + F.col("least_n"))) & (100 * F.col("most_n") >= PERCENT * F.col("n"))
     # Each pair of a class and a group once, from the side of the larger component number.
-    pairs = looked.join(matrix, "token").where((F.col("component") > F.col("group")) & enough).select("class", "group", "group_part").distinct()
-    loads = pairs.groupBy("group", "group_part").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("loads"))
+    pairs = looked.join(matrix, "token").where((F.col("component") > F.col("group")) & enough).select("class", "n", "group", "group_part").distinct()
+    loads = pairs.groupBy("group", "group_part").agg(_parts(F.col("n")).alias("loads"))
     queries = pairs.join(loads, ["group", "group_part"]).withColumn("load", F.pmod(F.xxhash64("class"), "loads").cast("int"))
     queries = queries.join(sets, "class").select("group", "group_part", "load", "class", "tokens", F.lit(True).alias("query"))
     members = grouped.select(F.col("component").alias("group"), F.col("part").alias("group_part"), "class", "tokens").join(loads, ["group", "group_part"])
