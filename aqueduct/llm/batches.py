@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 #: Bytes of text that the numpy code works on at once; its temporary arrays take some 40 times this.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[list[bytes | None]]:

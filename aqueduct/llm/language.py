@@ -12,10 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqueduct.llm.batches import slices
+from aqueduct.llm.stored import stored
+from aqueduct.session import job_folder
 
 UNKNOWN = "und"
 LONGEST = 5
@@ -82,20 +84,25 @@ def gram_keys(chars: np.ndarray, start: np.ndarray, end: np.ndarray, n: int) ->
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", most_texts: int = 20_000,
-                    most_words: int = 100_000) -> Model:
+                    most_words: int = 20_000) -> Model:
     """A model of the languages named in ``lang_col``, from about ``most_texts`` texts of each, drawn by a hash.
 
-    It keeps ``most_words`` pairs of word and language, which bounds what is sent about. These are the
-    ones with the most places a text of their language, so that a rare language keeps its common words.
+    Of each language it keeps about the ``most_words`` commonest words, whatever other languages there are;
+    a hash decides between the least common of them.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     known = known.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     sizes = known.groupBy("lang").agg(F.count("*").alias("texts"))
     parts = 1 << 40
     drawn = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(parts)) < F.lit(most_texts) / F.col("texts") * parts)
-    words = drawn.select("lang", "texts", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-    counts = (words.where(F.col("word") != "").groupBy("lang", "texts", "word").count()
-              .orderBy(F.desc(F.col("count") / F.least("texts", F.lit(most_texts))), "lang", "word").limit(most_words).toPandas())
+    words = drawn.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+    counts = stored(words.where(F.col("word") != "").groupBy("lang", "word").count(), f"{job_folder(docs.sparkSession, 'languages')}/words")
+    # How many words each count has is known first, so that no more than the words kept reach the driver.
+    rows = counts.groupBy("lang", "count").agg(F.count("*").alias("words"))
+    left = most_words + F.col("words") - F.sum("words").over(Window.partitionBy("lang").orderBy(F.desc("count")))
+    share = rows.select("lang", "count", (left / F.col("words") * parts).alias("share")).where("share > 0")
+    counts = counts.join(share, ["lang", "count"]).where(F.pmod(F.xxhash64("word"), F.lit(parts)) < F.col("share")).select("lang", "word", "count").toPandas()
+    counts = counts.sort_values(["lang", "word"], ignore_index=True)
     languages = sorted(counts["lang"].unique())
     of = counts["lang"].map({name: k for k, name in enumerate(languages)}).to_numpy(int)
     weight = counts["count"].to_numpy(float)
@@ -152,7 +159,7 @@ def language(text: Column, model: Model) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def tell(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for part in slices(texts, 500_000):
+        for part in slices(texts, 250_000):
             if model.languages:
                 chance, told = score_texts([(t or b"").decode() for t in part], model)
                 best = chance.argmax(axis=1)
