@@ -34,16 +34,6 @@ def _parsed(text: Column) -> Column:
     return F.when(alone, F.variant_get(both, "$[0]", "variant"))
 
 
-def parse_metric_json(payload: Column) -> Column:
-    """A struct of the five typed reading fields plus ``accepted``; fields are null if rejected.
-
-    ``payload`` is the message value, binary or text. For tables, :func:`with_metric_json`
-    parses each payload only once.
-    """
-    binary = payload.cast("binary")
-    return metric_fields(_parsed(binary.cast("string")), F.is_valid_utf8(binary))
-
-
 def with_metric_json(df: DataFrame, payload: str, keep: list) -> DataFrame:
     """``keep`` columns plus ``accepted`` and the five reading fields parsed from ``payload``.
 
