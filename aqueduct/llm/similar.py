@@ -114,10 +114,18 @@ def all_tokens(text: Column) -> Column:
     return find(text)
 
 
-def own_tokens(rows: DataFrame, tokens: str) -> DataFrame:
-    """For each class, how many of its ``tokens`` no other class has; classes without any are left out."""
-    held = rows.select("class", F.explode(tokens).alias("token")).groupBy("token").agg(F.min("class").alias("class"), F.max("class").alias("last"))
-    return held.where(F.col("class") == F.col("last")).groupBy("class").agg(F.count("*").alias("own"))
+def own_tokens(rows: DataFrame, tokens: str, folder: str) -> DataFrame:
+    """For each class, how many of its ``tokens`` no other class has; classes without any are left out.
+
+    Odd and even tokens are counted one after the other, so that the disks hold half of them at a time.
+    """
+    counts = []
+    for half in 0, 1:
+        one = rows.select("class", F.explode(tokens).alias("token")).where(F.col("token").bitwiseAND(F.lit(1)) == half)
+        held = one.groupBy("token").agg(F.min("class").alias("class"), F.max("class").alias("last"))
+        own = held.where(F.col("class") == F.col("last")).groupBy("class").agg(F.count("*").alias("own"))
+        counts.append(stored(own, f"{folder}/own_{tokens}_{half}"))
+    return counts[0].union(counts[1]).groupBy("class").agg(F.sum("own").alias("own"))
 
 
 def linked(tokens: list[np.ndarray], compared: np.ndarray) -> np.ndarray:
@@ -238,7 +246,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Of the tokens sent, a class shares at least as many as the smaller of its own and its partner's extra.
     sent = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + F.greatest(F.lit(1), F.floor(F.col("n") / 10))
     least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * PERCENT / 100) / 10))
-    open_ = (classes.join(own_tokens(sketches, "low"), "class", "left")
+    open_ = (classes.join(own_tokens(sketches, "low", folder), "class", "left")
              .where(sent - F.coalesce("own", F.lit(0)) >= least).select("class", "id"))
     open_ = stored(open_, f"{folder}/candidates")
     sketches = stored(sketches.select("id", "n", "class"), f"{folder}/classes")
@@ -252,7 +260,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def _joined(sketches: DataFrame, classes: DataFrame, sets: DataFrame, folder: str, id_col: str) -> DataFrame:
-    sets = sets.join(own_tokens(sets, "tokens"), "class", "left").where(
+    sets = sets.join(own_tokens(sets, "tokens", folder), "class", "left").where(
         F.size("tokens") - F.coalesce("own", F.lit(0)) >= F.ceil(F.size("tokens") * PERCENT / 100)).select("class", "tokens")
     sets = stored(sets, f"{folder}/open")
     discard(sketches.sparkSession, f"{folder}/sets")
