@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aqueduct.schemas import METRIC_FIELDS
 
 _STRING_FIELDS = ["metricName", "timestamp", "host", "region"]
+_NUMBER_TEXT = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
@@ -69,6 +70,36 @@ def metric_fields(variant: Column, valid_utf8: Column) -> Column:
                     *[fields[name].alias(name) for name in METRIC_FIELDS])
 
 
+def with_mended_json(df: DataFrame, payload: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``mended`` and the five reading fields, read more leniently from the text ``payload``.
+
+    Field names match whatever their case, but each must occur exactly once, and the value may be a string
+    that holds a JSON number and nothing else. A value too large for a double isn't mended, as JSON has no
+    way to write it.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(payload)
+    staged = df.select(*keep, F.inline(F.array(F.struct(
+        F.when(F.is_valid_utf8(text), _parsed(text)).alias("_variant"), F.json_object_keys(text).alias("_keys")))))
+    variant, fields = F.col("_variant"), {}
+    mended = F.schema_of_variant(variant).startswith("OBJECT<")
+    for name in METRIC_FIELDS:
+        wanted = F.lit(name.lower())
+        same = F.filter("_keys", lambda key: F.lower(key) == wanted)
+        path = F.when(F.size(same) == 1, F.concat(F.lit("$."), F.get(same, F.lit(0))))
+        kind = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+        as_text = F.try_variant_get(variant, path, "string")
+        if name == "value":
+            number = F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(variant, path, "double")).when(
+                (kind == "STRING") & as_text.rlike(_NUMBER_TEXT), as_text.try_cast("double"))
+            fields[name] = F.when(F.abs(number) < float("inf"), number)
+        else:
+            fields[name] = F.when(kind == "STRING", as_text)
+        mended = mended & fields[name].isNotNull()
+    mended = F.coalesce(mended, F.lit(False))
+    return staged.select(*keep, mended.alias("mended"), *[F.when(mended, fields[n]).alias(n) for n in METRIC_FIELDS])
+
+
 def rows_to_json(df: DataFrame, column: str = "value") -> DataFrame:
     """One compact JSON object per row, in a single text column; null fields are left out."""
     return df.select(F.to_json(F.struct(*df.columns)).alias(column))

@@ -14,3 +14,15 @@ def top_n(df: DataFrame, order: list[Column], n: int, rank: str = "rank") -> Dat
     """
     winners = df.orderBy(*order).limit(n)
     return winners.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def commonest_per_key(df: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """The distinct ``values`` of each non-null ``key`` with their number of ``rows``; ``chosen`` marks the commonest.
+
+    Ties go to the smallest values, compared column by column, nulls first. Rows are counted before keys
+    meet, so a key on very many rows sends each task only its distinct values.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key, *values).agg(F.count("*").alias("rows"))
+    place = F.struct((-F.col("rows")).alias("rows"), *values)
+    best = counts.groupBy(key).agg(F.min(place).alias("_best"))
+    return counts.join(best, key).select(key, *values, "rows", place.eqNullSafe(F.col("_best")).alias("chosen"))
