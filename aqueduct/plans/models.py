@@ -3,8 +3,8 @@
 * PM10 from weather: a linear regression of daily PM10 on the weather and vegetation columns of
   the air-quality store, used to fill in days and stations that report no PM10.
 * Station clusters: k-means over each station's mean pollutant and weather profile.
-* Next action: a first-order transition model of the activity log, predicting a user's next
-  action from the previous action and whether it involved an item.
+* Next action: a transition model of the activity log, predicting a user's next action from the
+  two actions before it and their items.
 
 Training data is assembled with DataFrame operations and fitted by distributed MLlib
 estimators; nothing is collected to the driver but fitted coefficients and centres.
@@ -97,59 +97,73 @@ def station_clusters(store: DataFrame, k: int = 4, seed: int = 7, max_iterations
 
 # ---- next action ----------------------------------------------------------------------------
 
+CONTEXT = ["prev_action", "prev_has_item", "earlier_action", "same_item"]
+PRIOR = 20
+
+
 def action_transitions(logs: DataFrame, bucket_seconds: int = 60) -> DataFrame:
-    """Each timed action of a user with the user's previous action and whether that previous
-    row named an item.
+    """Each timed action of a user that has a previous one, with what came before it: the previous
+    action and whether it named an item, the action before that ('' if there is none), and
+    whether both were on the same item.
 
     Rows are ordered within (user, time bucket of ``bucket_seconds``), so a window partition
-    holds one user's rows of one minute, however many rows the user has overall. The first
-    row of a bucket takes the last row of the user's previous active bucket, found over
-    per-bucket summaries: at most one row per user and bucket.
+    holds one user's rows of one minute, however many rows the user has overall. The first two
+    rows of a bucket look back over the first and last two rows of all the user's buckets.
     """
     width = bucket_seconds * 1_000_000
     timed = (logs.withColumn("time", log_time("timestamp"))
              .where(F.col("user_id").isNotNull() & F.col("time").isNotNull()
                     & F.col("action").isNotNull())
-             .select("user_id", "time", normalized_action("action").alias("action"),
-                     F.col("item_id").isNotNull().alias("has_item"),
+             .select("user_id", "time", normalized_action("action").alias("action"), "item_id",
                      F.floor(F.unix_micros("time") / width).alias("bucket")))
-    order = Window.partitionBy("user_id", "bucket").orderBy("time", "action", "has_item")
-    ranked = timed.select("*", F.row_number().over(order).alias("_pos"),
-                          F.lag("action").over(order).alias("prev_action"),
-                          F.lag("has_item").over(order).alias("prev_has_item"))
-    buckets = (timed.groupBy("user_id", "bucket")
-            .agg(F.max(F.struct("time", "action", "has_item")).alias("_last")))
-    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
-    carried = buckets.select("user_id", "bucket",
-                          F.lag("_last.action").over(by_bucket).alias("_carry_action"),
-                          F.lag("_last.has_item").over(by_bucket).alias("_carry_item"))
-    firsts = ranked.where(F.col("_pos") == 1).join(carried, ["user_id", "bucket"])
-    firsts = firsts.select("user_id", "time", "action", F.col("_carry_action").alias(
-        "prev_action"), F.col("_carry_item").alias("prev_has_item"))
-    rest = ranked.where(F.col("_pos") > 1).select("user_id", "time", "action", "prev_action",
-                                                   "prev_has_item")
-    return firsts.unionByName(rest).where(F.col("prev_action").isNotNull())
+    bucket = Window.partitionBy("user_id", "bucket")
+    order = bucket.orderBy("time", "action", "item_id")
+    ranked = timed.select("*", F.row_number().over(order).alias("_pos"), F.count(F.lit(1)).over(bucket).alias("_rows"))
+    state = F.struct("action", "item_id")
+
+    def looking_back(rows: DataFrame, window) -> DataFrame:
+        return rows.select("*", F.lag(state, 1).over(window).alias("_prev"), F.lag(state, 2).over(window).alias("_earlier"))
+
+    edges = ranked.where((F.col("_pos") <= 2) | (F.col("_pos") > F.col("_rows") - 2))
+    firsts = looking_back(edges, Window.partitionBy("user_id").orderBy("bucket", "_pos")).where("_pos <= 2")
+    rows = firsts.unionByName(looking_back(ranked, order).where("_pos > 2")).where(F.col("_prev").isNotNull())
+    return rows.select("user_id", "time", "action", F.col("_prev.action").alias("prev_action"),
+                       F.col("_prev.item_id").isNotNull().alias("prev_has_item"),
+                       F.coalesce("_earlier.action", F.lit("")).alias("earlier_action"),
+                       F.coalesce(F.col("_prev.item_id") == F.col("_earlier.item_id"), F.lit(False)).alias("same_item"))
 
 
 def next_action_model(transitions: DataFrame) -> DataFrame:
-    """Transition counts and probabilities of the next action given (previous action,
-    previous row had an item); ``rank`` 1 is the prediction."""
-    counts = (transitions.groupBy("prev_action", "prev_has_item", "action")
-              .agg(F.count(F.lit(1)).alias("transitions")))
-    context = Window.partitionBy("prev_action", "prev_has_item")
-    ranked = counts.select(
-        "prev_action", "prev_has_item", F.col("action").alias("next_action"), "transitions",
-        (F.col("transitions") / F.sum("transitions").over(context)).alias("probability"),
-        F.row_number().over(context.orderBy(F.desc("transitions"), F.asc("action")))
-        .alias("rank"))
-    return ranked
+    """Transition counts and probabilities of the next action in each context (``CONTEXT``);
+    ``rank`` 1 is the prediction. A context's probabilities are drawn towards those after its
+    previous action, as if ``PRIOR`` more transitions followed them, so that rare contexts don't
+    mislead. Rows with only a previous action serve contexts that the model doesn't know."""
+    counts = transitions.groupBy(*CONTEXT, "action").agg(F.count(F.lit(1)).alias("transitions"))
+    after = Window.partitionBy("prev_action")
+    usual = counts.groupBy("prev_action", "action").agg(F.sum("transitions").alias("transitions"))
+    usual = usual.withColumn("probability", F.col("transitions") / F.sum("transitions").over(after))
+    usual = usual.withColumn("rank", F.row_number().over(after.orderBy(F.desc("probability"), F.asc("action"))))
+    # The usual next action may be the likeliest in a context that has not seen it yet.
+    totals = counts.groupBy(*CONTEXT).agg(F.sum("transitions").alias("total"))
+    unseen = totals.join(usual.where("rank = 1").select("prev_action", "action"), "prev_action")
+    counts = counts.unionByName(unseen.select(*CONTEXT, "action", F.lit(0).cast("long").alias("transitions")))
+    counts = counts.groupBy(*CONTEXT, "action").agg(F.sum("transitions").alias("transitions")).join(totals, CONTEXT)
+    counts = counts.join(usual.select("prev_action", "action", F.col("probability").alias("usual")), ["prev_action", "action"])
+    counts = counts.withColumn("probability", (F.col("transitions") + PRIOR * F.col("usual")) / (F.col("total") + PRIOR))
+    order = Window.partitionBy(*CONTEXT).orderBy(F.desc("probability"), F.asc("action"))
+    known = counts.withColumn("rank", F.row_number().over(order)).drop("total", "usual")
+    return known.unionByName(usual, allowMissingColumns=True).select(
+        *CONTEXT, F.col("action").alias("next_action"), "transitions", "probability", "rank")
 
 
 def predict_next_action(model: DataFrame, transitions: DataFrame) -> DataFrame:
-    """``transitions`` with ``predicted``: the model's rank-1 next action for its context."""
-    best = model.where(F.col("rank") == 1).select("prev_action", "prev_has_item",
-                                                  F.col("next_action").alias("predicted"))
-    return transitions.join(best, ["prev_action", "prev_has_item"], "left")
+    """``transitions`` with ``predicted``: the model's rank-1 next action for its context, or for
+    its previous action alone where the model doesn't know the context."""
+    best = model.where(F.col("rank") == 1)
+    known = best.where(F.col("earlier_action").isNotNull()).select(*CONTEXT, F.col("next_action").alias("_known"))
+    fallback = best.where(F.col("earlier_action").isNull()).select("prev_action", F.col("next_action").alias("_fallback"))
+    scored = transitions.join(known, CONTEXT, "left").join(fallback, "prev_action", "left")
+    return scored.select(*transitions.columns, F.coalesce("_known", "_fallback").alias("predicted"))
 
 
 # ---- jobs over a folder of tables -----------------------------------------------------------

@@ -72,6 +72,22 @@ def test_transitions_follow_each_users_time_order(spark):
     assert got == [("u", "click", "purchase"), ("u", "view", "click")]
 
 
+def test_next_action_follows_from_two_actions_and_their_items(spark):
+    # Made-up activity: after two clicks a user buys if both were on one item, else views. Rows
+    # stand seconds or minutes apart, so contexts reach across buckets of time.
+    rows = []
+    for u in range(40):
+        second = f"i{u % 2}"
+        for k, (action, item) in enumerate([("click", "i0"), ("click", second), ("purchase" if u % 2 == 0 else "view", "i0")]):
+            rows.append((f"u{u}", f"2024-01-01 10:{k * (u % 3):02}:{k:02}", action, item))
+    df = spark.createDataFrame(rows, "user_id string, timestamp string, action string, item_id string")
+    train, test = (models.action_transitions(df.where(f"int(substr(user_id, 2)) {half} 20")) for half in ("<", ">="))
+    scored = models.predict_next_action(models.next_action_model(train), test).collect()
+    assert len(scored) == 40 and all(r.predicted == r.action for r in scored)
+    unknown = test.where("earlier_action != ''").selectExpr("* except (earlier_action)", "'search' as earlier_action")
+    assert {r.predicted for r in models.predict_next_action(models.next_action_model(train), unknown).collect()} == {"click"}
+
+
 def test_sales_forecast_matches_a_least_squares_line(spark):
     import datetime as dt
 
