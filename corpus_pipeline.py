@@ -62,9 +62,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The number of each document's SentencePiece ids, and digests of the ids and what they decode to."""
+    """Each document's SentencePiece ids and what they decode to, with their number and digests of both."""
     small_batches(spark)
-    return pieces.encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+    encoded = pieces.encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select("doc_id", *pieces.digests(), "ids", "decoded")
 
 
 STAGES = [

@@ -7,9 +7,11 @@ import random
 import time
 
 import pytest
+import sentencepiece
 
 import corpus_pipeline
 from aqueduct.llm import secret_scan
+from aqueduct.llm.jobs import tokenizer_file
 
 EXTRA = ["blob", "row_key", "spans", "first_key", "key", "row", "held", "id"]
 draw = random.Random(11)
@@ -66,6 +68,14 @@ def test_the_stages_follow_on_each_other(spark, folder):
     assert len(rows) == 4 and set(rows) - {2, 3, 4} == {1, 6, 10} and all(r["n_tokens"] > 0 for r in rows.values())
 
 
+def test_the_result_has_the_token_ids(spark, folder):
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    given, _ = kept(spark, folder, "secrets")
+    given = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = {r["doc_id"]: r for r in corpus_pipeline.run(spark, folder).collect()}
+    assert all(rows[k]["ids"] == library.encode(given[k]) and rows[k]["decoded"] == given[k] for k in (1, 10))
+
+
 def test_an_empty_corpus_stays_empty(spark, folder, tmp_path):
     spark.read.parquet(f"{folder}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     spark.read.parquet(f"{folder}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -56,8 +56,10 @@ def test_pieces_equal_the_library(docs, texts):
     ids, count = own.encode(every)  # without the comparison that corrects a batch
     assert ids.tolist() == [i for x in want for i in x] and count.tolist() == [len(x) for x in want]
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-    rows = pieces.encode_documents(docs, path).orderBy("doc_id").collect()
-    assert [tuple(r)[1:] for r in rows] == [(len(x), digest(",".join(map(str, x))), digest(library.decode(x))) for x in want]
+    encoded = pieces.encode_documents(docs, path)
+    rows = encoded.select("*", *pieces.digests()).orderBy("doc_id").collect()
+    assert encoded.columns == ["doc_id", "ids", "decoded"]
+    assert [tuple(r)[1:] for r in rows] == [(x, library.decode(x), len(x), digest(",".join(map(str, x))), digest(library.decode(x))) for x in want]
 
 
 def test_licence_phrases_and_rules():
