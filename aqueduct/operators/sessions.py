@@ -6,6 +6,9 @@ Times are first bucketed into intervals of width ``gap``: two times in one bucke
 then found over the sequence of a user's non-empty buckets, which is bounded by the time span
 divided by the gap, not by the number of rows: a user holding a third of all rows still yields
 at most one bucket row per gap interval. Every other step is a plain aggregation.
+
+Rows are dealt out by bucket before they are aggregated. A task that scans may read any number of them,
+all with different keys, and would hold a summary of each in memory.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ def bucket_summaries(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Mergeable per-(user, bucket) summaries: first and last time and row count, and the
     distinct (user, bucket, item) triples. Summaries of disjoint inputs merge by min, max and
     sum, and by a distinct union, which lets a stream build them batch by batch."""
+    rows = rows.repartition("_u", "_b")
     buckets = rows.groupBy("_u", "_b").agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"),
                                            F.count(F.lit(1)).alias("_n"))
     items = rows.where(F.col("_i").isNotNull()).select("_u", "_b", "_i").distinct()

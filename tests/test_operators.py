@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from aqueduct.operators.aggregate import profile
 from aqueduct.operators.caching import cached_reports
 from aqueduct.operators.pagerank import bipartite_pagerank
-from aqueduct.operators.sessions import sessionize
+from aqueduct.operators.sessions import bucket_summaries, session_rows, sessionize
 from aqueduct.operators.upsert import keyed_upsert
 from aqueduct.plans import air, logs
 from aqueduct.schemas import AIR_STORE_COLUMNS
@@ -75,6 +75,25 @@ def test_sessions_split_on_gaps_longer_than_the_limit(spark):
     ]
 
 
+def _steps(df):
+    """Names of the plan's operators from the result down, along the first branch."""
+    plan, names = df._jdf.queryExecution().sparkPlan(), []
+    while True:
+        names.append(plan.nodeName())
+        if plan.children().isEmpty():
+            return names
+        plan = plan.children().head()
+
+
+def test_session_rows_are_dealt_out_before_they_are_summed(spark):
+    df = spark.range(10).select(F.col("id").cast("string").alias("u"), F.timestamp_seconds("id").alias("t"))
+    buckets, items = bucket_summaries(session_rows(df, "u", "t", "u", 1800))
+    for summary in (buckets, items):
+        steps = _steps(summary)
+        last = max(k for k, name in enumerate(steps) if name == "HashAggregate")
+        assert "Exchange" in steps[last:]
+
+
 def test_upsert_keeps_one_row_per_key(spark):
     store = spark.createDataFrame([("s", 1, 1.0), ("s", 2, 2.0), ("t", 1, 3.0)],
                                   "station string, day int, v double")
