@@ -42,12 +42,12 @@ def bucket_summaries(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def merge_buckets(buckets: DataFrame) -> DataFrame:
     """Bucket summaries of disjoint inputs merged into one per (user, bucket)."""
-    return buckets.groupBy("_u", "_b").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"),
+    return buckets.repartition("_u", "_b").groupBy("_u", "_b").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"),
                                            F.sum("_n").alias("_n"))
 
 
 def merge_bucket_summaries(buckets: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return merge_buckets(buckets), items.select("_u", "_b", "_i").distinct()
+    return merge_buckets(buckets), items.select("_u", "_b", "_i").repartition("_u", "_b").distinct()
 
 
 def numbered_buckets(buckets: DataFrame, gap_seconds: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from aqueduct.operators.aggregate import profile
 from aqueduct.operators.caching import cached_reports
 from aqueduct.operators.pagerank import bipartite_pagerank
-from aqueduct.operators.sessions import bucket_summaries, session_rows, sessionize
+from aqueduct.operators.sessions import bucket_summaries, merge_bucket_summaries, session_rows, sessionize
 from aqueduct.operators.upsert import keyed_upsert
 from aqueduct.plans import air, logs
 from aqueduct.schemas import AIR_STORE_COLUMNS
@@ -88,7 +88,7 @@ def _steps(df):
 def test_session_rows_are_dealt_out_before_they_are_summed(spark):
     df = spark.range(10).select(F.col("id").cast("string").alias("u"), F.timestamp_seconds("id").alias("t"))
     buckets, items = bucket_summaries(session_rows(df, "u", "t", "u", 1800))
-    for summary in (buckets, items):
+    for summary in (buckets, items, *merge_bucket_summaries(buckets, items)):
         steps = _steps(summary)
         last = max(k for k, name in enumerate(steps) if name == "HashAggregate")
         assert "Exchange" in steps[last:]
