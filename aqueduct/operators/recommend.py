@@ -3,6 +3,9 @@
 For each of several hashes of items, users whose smallest hash is the same form a neighbourhood. Two
 users meet in one as often as their sets of items overlap, and never without a common item. A
 neighbourhood counts its members' items once, for all of them.
+
+Rows are dealt out by their keys before they are aggregated. A task that scans or joins may give any
+number of them, nearly all with different keys, and would hold each in memory.
 """
 
 from __future__ import annotations
@@ -27,14 +30,16 @@ def recommend(acts: DataFrame, user: str, item: str, n: int = 10, hashes: int =
     most users follow, with scores below 0; a user gets fewer than ``n`` only if no more items are left.
     """
     checkpoint_root(acts.sparkSession)
-    seen = acts.where(F.col(user).isNotNull() & F.col(item).isNotNull()).select(F.col(user).alias("user"), F.col(item).alias("item")).distinct().checkpoint()
+    seen = acts.where(F.col(user).isNotNull() & F.col(item).isNotNull()).select(F.col(user).alias("user"), F.col(item).alias("item"))
+    seen = seen.repartition("user", "item").distinct().checkpoint()
     smallest = seen.groupBy("user").agg(F.count("*").alias("held"), *[F.min(F.xxhash64("item", F.lit(k))).alias(f"h{k}") for k in range(hashes)])
     places = F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"h{k}").alias("h")) for k in range(hashes)])
     users = smallest.select("user", "held", F.explode(places).alias("place")).checkpoint()
     sizes = users.groupBy("place").agg(F.count("*").alias("users"))
-    liked = seen.join(users, "user").groupBy("place", "item").agg(F.count("*").alias("likes")).join(sizes, "place")
-    liked = _first(liked.select("place", "item", (F.col("likes") / F.col("users") / hashes).alias("score")), ["place"], common)
-    near = users.join(liked, "place").groupBy("user", "item").agg(F.sum("score").alias("score")).join(seen, ["user", "item"], "left_anti")
+    liked = seen.join(users, "user").select("place", "item").repartition("place", "item").groupBy("place", "item").agg(F.count("*").alias("score"))
+    liked = _first(liked, ["place"], common).join(sizes, "place").select("place", "item", (F.col("score") / F.col("users") / hashes).alias("score"))
+    near = users.join(liked, "place").select("user", "item", "score").repartition("user", "item").groupBy("user", "item").agg(F.sum("score").alias("score"))
+    near = near.join(seen, ["user", "item"], "left_anti")
     near = _first(near, ["user"], n).drop("rank").checkpoint()
 
     # Of the first 2 * n + held items by users, at most held are the user's own and n are suggested already.

@@ -45,3 +45,12 @@ def test_few_items(spark):
     rows = [("a", "x"), ("a", "y"), ("b", "x"), ("c", "x"), ("c", "y"), ("c", "z")]
     got = by_user(recommend(spark.createDataFrame(rows, "user string, item string"), "user", "item").collect())
     assert {u: {i for _, i, _ in r} for u, r in got.items()} == {"a": {"z"}, "b": {"y", "z"}}
+
+
+def test_rows_are_dealt_out_before_they_are_counted(spark, monkeypatch):
+    dealt = []
+    frame = type(spark.range(1))
+    deal = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda rows, *keys: dealt.append(keys) or deal(rows, *keys))
+    recommend(spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "y")], "user string, item string"), "user", "item")
+    assert dealt == [("user", "item"), ("place", "item"), ("user", "item")]
