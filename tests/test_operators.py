@@ -48,6 +48,17 @@ def test_pagerank_matches_power_iteration(spark, min_hub_edges):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_pagerank_takes_few_iterations_on_a_graph_that_hardly_mixes(spark):
+    # A made-up chain of 40 users and items: what a power iteration gets wrong at one end takes long to reach the other.
+    pairs = [(f"u{k}", f"i{k + step}") for k in range(40) for step in (0, 1)] + [("u0", f"j{k}") for k in range(20)]
+    df = spark.createDataFrame(pairs, "user_id string, item_id string")
+    scores = bipartite_pagerank(df, "user_id", "item_id", max_iterations=30).collect()
+    want, _ = _power_iteration(pairs)
+    assert abs(sum(r.score for r in scores) - 1) < 1e-9
+    assert {r.id for r in scores if r.side == 1} == set(want)
+    assert all(abs(r.score - want[r.id]) < 1e-9 for r in scores if r.side == 1)
+
+
 def test_pagerank_on_odd_logs_sums_with_users_to_one(spark):
     root = data_path("odd")
     df = spark.read.parquet(f"{root}/user_logs.parquet")
