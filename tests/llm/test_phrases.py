@@ -3,11 +3,14 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from aqueduct.llm import jobs
-from aqueduct.llm.collocations import COLLOCATIONS_SQL, collocations
+from aqueduct.llm.collocations import COLLOCATIONS_SQL, collocations, windows
+from aqueduct.llm.stored import stored
 from tests.conftest import data_path
 from tests.oracle import assert_same_rows
 
@@ -53,3 +56,14 @@ def test_phrases_equal_a_plain_count(spark, longest, least, inside, top):
 def test_no_words_give_no_phrases(spark):
     for rows in [], [(1, "en", None, "", ""), (None, None, "", "", "")]:
         assert collocations(spark.createDataFrame(rows, SCHEMA)).collect() == []
+
+
+def test_stored_windows_take_less_room_than_plain_files(spark, scratch):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("etaoinshrdlu", k=draw.randrange(2, 9))) for _ in range(2000)]
+    docs = spark.createDataFrame([(" ".join(draw.choices(words, k=300)), "en") for _ in range(100)], "text string, lang string")
+    counted = windows(docs, F.col("text"), F.col("lang"), 3, 1).coalesce(1)
+    stored(counted, f"{scratch}/stored")
+    counted.write.parquet(f"{scratch}/plain")
+    size = {name: sum(p.stat().st_size for p in Path(scratch, name).glob("*.parquet")) for name in ("stored", "plain")}
+    assert size["stored"] < 0.9 * size["plain"]
