@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aqueduct.llm import leaks, shards, similar, substrings
+from aqueduct.operators.components import connected_components
 
 draw = random.Random(7)
 WORDS = ["".join(draw.choices("abcdefghij", k=draw.randrange(1, 7))) for _ in range(400)]
@@ -53,6 +55,36 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert Counter(map(tuple, similar.similar_documents(docs).collect())) == want
 
 
+def test_only_texts_of_candidates_are_shuffled_and_split(spark, docs, monkeypatch, tmp_path):
+    plans, write = [], DataFrameWriter.parquet
+
+    def seen(writer, path, **options):
+        if path.endswith("/sets"):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, **options)
+
+    docs.write.parquet(f"{tmp_path}/docs")
+    monkeypatch.setattr(DataFrameWriter, "parquet", seen)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        similar.similar_documents(spark.read.parquet(f"{tmp_path}/docs")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    [plan] = plans
+    above, below = plan.split("SortMergeJoin", 1)
+    assert "ArrowEvalPython" in above and "ArrowEvalPython" not in below and "might_contain" in below
+
+
+def test_copies_with_the_same_smallest_run_need_no_graph_search(spark, monkeypatch):
+    edges = []
+    monkeypatch.setattr(similar, "connected_components", lambda links: edges.append(links.count()) or connected_components(links))
+    texts = [" ".join(random.Random(k).choices(WORDS, k=500)) for k in range(5)]
+    copies = spark.createDataFrame([(k, f"{text} end{n}") for n in range(3) for k, text in enumerate(texts, 5 * n)], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in similar.similar_documents(copies).collect()} == {(k, k % 5) for k in range(15)}
+    assert edges == [0]
+
+
 @pytest.mark.parametrize("crowded", [4000, 3, 0])
 def test_repeated_passages_equal_a_count_of_all_strings(docs, rows, crowded, monkeypatch):
     monkeypatch.setattr(substrings, "CROWDED", crowded)
