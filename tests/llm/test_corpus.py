@@ -97,6 +97,15 @@ def test_repeated_passages_equal_a_count_of_all_strings(docs, rows, crowded, mon
     assert Counter((*r[:4], bytes(r[4])) for r in substrings.cut_repeats(docs).collect()) == want
 
 
+@pytest.mark.parametrize("size,removed", [(399, 0), (400, 400)])
+def test_a_repeated_passage_is_cut_by_its_bytes_not_its_words(spark, size, removed):
+    passage = " ".join(random.Random(size).choices(WORDS, k=300))[:size]
+    assert len(passage.split()) > 50
+    texts = spark.createDataFrame([(0, f"A{passage}B"), (1, f"C{passage}D"), (2, passage.upper())], "doc_id long, text string")
+    found = {r.doc_id: (r.n_bytes, r.n_removed) for r in substrings.cut_repeats(texts).collect()}
+    assert found == {0: (size + 2, removed), 1: (size + 2, removed), 2: (size, 0)}
+
+
 def test_shards_are_even_and_gapless(docs, rows):
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     for key in (F.col("doc_id"), F.lit(1)):  # the second puts all rows under one key
