Count sessions within slices of time in logs_sessions

Symptom: logs_sessions read the log twice and shuffled eleven times its size, as every session was put together from half-hour buckets and joined with its items.
Evidence: On 3.03 million rows (34 MB) it wrote 367 MB of shuffle data and read 410 MB, in nine exchanges; times and items were scanned and shuffled apart.
Fix: Deal the rows out once by user and slice of 12 hours and count the sessions there; only sessions that reach a slice's end, and may go on in the next, are put together from buckets. logs_peak_concurrent_sessions uses the same code.
Effect: at 1 GB of input CPU 1030 -> 948 s, shuffle 4.00 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.26 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 1107 -> 570 MB; at 6 GB of input CPU 4524 -> 3104 s, shuffle 24.68 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 1.58 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 843 -> 832 s, shuffle 3.47 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.25 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 1074 -> 570 MB.

@@ -9,6 +9,10 @@ at most one bucket row per gap interval. Every other step is a plain aggregation
 
 Rows are dealt out by bucket before they are aggregated. A task that scans may read any number of them,
 all with different keys, and would hold a summary of each in memory.
+
+Most sessions of a batch begin and end within one slice of ``SLICE`` buckets, so the task that has the
+user's rows of that slice counts them whole. Only sessions that reach the first or last bucket of a slice
+may go on in the next one, and are put together from buckets.
 """
 
 from __future__ import annotations
@@ -16,6 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Buckets in a slice. More leave fewer sessions at its ends; fewer spread a busy user over more tasks.
+SLICE = 24
+
 
 def session_rows(events: DataFrame, user: str, time: str, item: str | None,
                  gap_seconds: int) -> DataFrame:
@@ -74,9 +81,38 @@ def sessions_from_buckets(buckets: DataFrame, items: DataFrame, user: str,
         F.coalesce(F.col("distinct_items"), F.lit(0)).cast("bigint").alias("distinct_items"))
 
 
+def numbered_in_slices(rows: DataFrame, gap_seconds: int) -> DataFrame:
+    """Rows with _slice, _s, the number of their session in the user's slice, _new, whether they are its
+    first, and _open, whether it reaches the slice's first or last bucket."""
+    rows = rows.withColumn("_slice", F.floor(F.col("_b") / SLICE))
+    whole = Window.partitionBy("_u", "_slice")
+    # With _i in the order, all that is read from these rows needs the same columns, and Spark shuffles them once.
+    order = whole.orderBy("_t", "_i")
+    starts = F.coalesce(F.col("_t") - F.lag("_t").over(order) > gap_seconds * 1_000_000, F.lit(True))
+    rows = (rows.withColumn("_new", starts)
+            .withColumn("_s", F.count_if("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    first = (F.col("_s") == 1) & (F.min("_b").over(whole) == F.col("_slice") * SLICE)
+    last = (F.col("_s") == F.max("_s").over(whole)) & (F.max("_b").over(whole) == F.col("_slice") * SLICE + SLICE - 1)
+    return rows.withColumn("_open", first | last)
+
+
+def sessions_in_slices(rows: DataFrame, user: str) -> DataFrame:
+    """Sessions whose rows are all in one slice, as from :func:`numbered_in_slices`."""
+    # The rows are sorted by session anyway; summing them by groupBy would also hold hash tables in memory.
+    session = Window.partitionBy("_u", "_slice", "_s")
+    new_item = F.coalesce(F.col("_i") != F.lag("_i").over(session.orderBy("_i")), F.col("_i").isNotNull())
+    totals = rows.withColumn("_new_item", new_item).select(
+        "_u", "_t", "_new", F.max("_t").over(session).alias("_end"), F.count(F.lit(1)).over(session).alias("events"),
+        F.count_if("_new_item").over(session).alias("distinct_items"))
+    return totals.where("_new").select(
+        F.col("_u").alias(user), F.timestamp_micros("_t").alias("session_start"),
+        F.timestamp_micros("_end").alias("session_end"), "events", "distinct_items")
+
+
 def sessionize(events: DataFrame, user: str, time: str, item: str | None = None,
                gap_seconds: int = 30 * 60) -> DataFrame:
     """One row per session: user, session_start, session_end, events (rows, repeats included)
     and distinct_items (distinct non-null ``item``). Rows with a null user or time are ignored."""
-    buckets, items = bucket_summaries(session_rows(events, user, time, item, gap_seconds))
-    return sessions_from_buckets(buckets, items, user, gap_seconds)
+    rows = numbered_in_slices(session_rows(events, user, time, item, gap_seconds), gap_seconds)
+    buckets, items = bucket_summaries(rows.where("_open"))
+    return sessions_in_slices(rows.where("not _open"), user).unionByName(sessions_from_buckets(buckets, items, user, gap_seconds))

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
@@ -86,6 +87,23 @@ def test_sessions_split_on_gaps_longer_than_the_limit(spark):
     ]
 
 
+def test_sessions_that_go_on_over_slices_of_time_equal_a_plain_walk(spark):
+    # Made-up activity in seconds around 1970, with a gap of 10: long and short sessions, slices being 240 long.
+    draw = random.Random(7)
+    rows = [(u, t, draw.choice([None, "x", "y", f"i{t % 9}"])) for u, share in (("a", 0.3), ("b", 0.05), ("c", 0.01))
+            for t in range(-700, 1500) if draw.random() < share]
+    rows += rows[::5] + [("d", 239, "x"), ("d", 240, "x"), ("d", 479, None), ("d", 490, "x"), ("e", 239, "x"), ("e", 249, "y"), ("e", 260, None)]
+    want = []
+    for u, t, i in sorted(rows, key=lambda r: r[:2]):
+        if not want or want[-1][0] != u or t - want[-1][2] > 10:
+            want.append([u, t, t, 0, set()])
+        want[-1][2:4] = t, want[-1][3] + 1
+        want[-1][4] |= {i} - {None}
+    df = spark.createDataFrame(rows, "u string, t long, i string").withColumn("t", F.timestamp_seconds("t"))
+    got = sessionize(df, "u", "t", "i", 10).select("u", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "events", "distinct_items")
+    assert sorted(map(tuple, got.collect())) == sorted((*w[:4], len(w[4])) for w in want)
+
+
 def _steps(df):
     """Names of the plan's operators from the result down, along the first branch."""
     plan, names = df._jdf.queryExecution().sparkPlan(), []

@@ -58,6 +58,13 @@ def test_store_reports_share_one_scan_and_one_shuffle(spark):
     assert plan.count("FileScan parquet") == 1 and "Expand" in plan
 
 
+def test_sessions_read_and_shuffle_the_log_once(spark):
+    df = logs.sessions(tables.load(spark, data_path("sf0.001"), tables.USER_LOGS))
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+
+
 def test_top_authors_limit_rows_before_the_shuffle(spark):
     book = tables.load(spark, data_path("sf0.001"), tables.BOOK_WIDE)
     plan = _plan(books.top_authors_per_month(book))
