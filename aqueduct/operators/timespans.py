@@ -46,15 +46,16 @@ def latest_within(events: DataFrame, key: str, time: str, values: list[str], wit
     """For each distinct (key, time), the latest known of each of ``values`` at that time or up to ``within`` before.
 
     Nulls tell nothing, and the greatest counts where several values share a time. One task looks at a key's
-    times of one slice; what is known at a slice's end is carried into those that it can reach, as one row.
+    times of one slice; what is known at each slice's end, one row a slice, is carried on into the next ones.
     """
     seen = [F.max(F.when(F.col(v).isNotNull(), F.struct(F.col(time).alias("at"), F.col(v).alias("value")))).alias(v) for v in values]
     points = events.groupBy(key, time, F.floor(F.col(time) / slice_length).alias("_slice")).agg(*seen)
-    ends = points.groupBy(key, "_slice").agg(*[F.max(v).alias(f"_before_{v}") for v in values])
-    reached = F.sequence(F.col("_slice") + 1, F.col("_slice") + within // slice_length + 1)
-    carried = ends.withColumn("_slice", F.explode(reached)).groupBy(key, "_slice").agg(*[F.max(f"_before_{v}").alias(f"_before_{v}") for v in values])
     so_far = Window.partitionBy(key, "_slice").orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Structs are ordered by time first, so the greatest is the latest.
-    points = points.select(key, time, "_slice", *[F.max(v).over(so_far).alias(v) for v in values]).join(carried, [key, "_slice"], "left")
+    points = points.select(key, time, "_slice", *[F.max(v).over(so_far).alias(v) for v in values])
+    ends = points.groupBy(key, "_slice").agg(*[F.max(v).alias(v) for v in values])
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(key, "_slice", *[F.max(v).over(earlier).alias(f"_before_{v}") for v in values])
+    points = points.join(carried, [key, "_slice"], "left")
     known = {v: F.coalesce(v, f"_before_{v}") for v in values}
     return points.select(key, time, *[F.when(F.col(time) - c["at"] <= within, c["value"]).alias(v) for v, c in known.items()])

@@ -25,3 +25,9 @@ def test_latest_values_equal_a_plain_search(spark, length):
 
     assert {tuple(r) for r in found.collect()} == {(k, t, known(k, t, 2), known(k, t, 3)) for k, t, _, _ in rows}
     assert found.count() == len({r[:2] for r in rows})
+
+
+def test_a_reach_of_very_many_slices_carries_one_row_a_slice(spark):
+    rows = [("a", 0, 1), ("a", 5, None), ("a", 10**10, None), ("a", 10**12, None), ("a", None, 7), (None, 3, 8), (None, 4, None)]
+    found = latest_within(spark.createDataFrame(rows, "k string, t long, x long"), "k", "t", ["x"], 10**11, 1)
+    assert {tuple(r) for r in found.collect()} == {("a", 0, 1), ("a", 5, 1), ("a", 10**10, 1), ("a", 10**12, None), ("a", None, None), (None, 3, 8), (None, 4, None)}
