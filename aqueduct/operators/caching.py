Find distinct sales once in book_normalize_and_report

Symptom: book_normalize_and_report found the distinct sales three times and the distinct books twice, each time shuffling all their rows.
Evidence: On 824,000 rows it wrote and read 94 MB of shuffle data, 80 MB of them in three equal shuffles of the sales for normalized_sales, sales_by_book_title and sales_by_month.
Fix: Keep the distinct books and sales on disk as they are written, until the reports that start from them are done. They keep as few partitions as their size needs, so as many files are written as before.
Effect: at 1 GB of input CPU 343 -> 310 s, shuffle 0.97 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.89 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 143 -> 110 MB; at 6 GB of input CPU 1354 -> 1083 s, shuffle 6.10 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 22.73 -> 17.34 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 385 -> 333 s, shuffle 0.97 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.88 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 143 -> 110 MB.

@@ -1,4 +1,4 @@
-"""Several reports over one held scan of their input."""
+"""Tables held while several reports read them."""
 
 from __future__ import annotations
 
@@ -34,3 +34,17 @@ def _materialize(report: DataFrame, level: StorageLevel) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def kept_on_disk(df: DataFrame) -> DataFrame:
+    """``df``, kept on disk from its first use until it is unpersisted, in as many partitions as its size needs.
+
+    By default Spark keeps a table in all its shuffle partitions, however small, and writes a file for each.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return df.persist(StorageLevel.DISK_ONLY)
+    finally:
+        conf.set(setting, before)

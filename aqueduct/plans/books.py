@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from aqueduct import tables
 from aqueduct.functions.columns import line_revenue, sale_month
 from aqueduct.operators.aggregate import distinct_projection, sales_totals, versions_per_key
+from aqueduct.operators.caching import kept_on_disk
 from aqueduct.operators.ranking import top_n
 from aqueduct.operators.running import running_totals
 from aqueduct.schemas import AUTHOR_COLUMNS, BOOK_COLUMNS, SALE_COLUMNS
@@ -280,6 +281,9 @@ NORMALIZED_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "sales_by_month": sales_by_month,
 }
 
+#: The tables that reports start from. While they are held, Spark finds them wherever a report asks for them.
+HELD_TABLES = ["normalized_books", "normalized_sales"]
+
 
 def normalize_and_report(book: DataFrame,
                          write_table: Callable[[DataFrame, str], None]) -> list[str]:
@@ -287,15 +291,20 @@ def normalize_and_report(book: DataFrame,
     table, through ``write_table(df, name)`` (for example :func:`aqueduct.sinks.jdbc.write_jdbc`
     bound to a database, or a Parquet writer).
 
-    The source is read once into a cache shared by all six writes, instead of once per write.
-    Returns the names of the written tables.
+    The source is read once into a cache shared by all six writes, instead of once per write. The
+    distinct books and sales are kept on disk as they are written, so that the reports don't shuffle
+    all rows again to find them. Returns the names of the written tables.
     """
-    cached = book.persist()
+    cached = [book.persist()]
     try:
         for name, build in NORMALIZED_TABLES.items():
-            write_table(build(cached), name)
+            table = build(book)
+            if name in HELD_TABLES:
+                cached.append(kept_on_disk(table))
+            write_table(table, name)
     finally:
-        cached.unpersist()
+        for table in reversed(cached):
+            table.unpersist()
     return list(NORMALIZED_TABLES)
 
 
